@@ -24,7 +24,7 @@ from patfrac.plans.report_run import SHIPPED_REPORT_CONFIG, build_report
 from patfrac.plans.sector_run import SectorResult, record_frame, run_sector, run_sectors
 from patfrac.session import new_run_dir
 from patfrac.sources import delimited
-from patfrac.sources.sinks import read_counts, stage_parquet, write_csv
+from patfrac.sources.sinks import read_by_category, read_counts, stage_parquet, write_csv
 from patfrac.sources.sql_selection import bundled_sql, sql_selection
 from patfrac.sources.tables import Tables
 
@@ -273,14 +273,8 @@ def ict_category_counts(spark, tables_dir):
 def ict_category_outputs(spark, tables_dir):
     """The ICT run's per-category outputs, read back from the folders it wrote."""
     res = run_ict(spark, tables_dir, job="ict_category_outputs")
-    written = spark.read.option("header", True).csv(f"{res.out_dir}/counts_by_category")
-    return written.select(
-        F.col("category").cast("int"),
-        F.col("category_slug").cast("string"),
-        F.col("inventor_country").cast("string"),
-        F.col("filing_year").cast("int"),
-        F.col("fractional_patents").cast("double"),
-    )
+    written = read_by_category(spark, f"{res.out_dir}/counts_by_category")
+    return written.select("category", "category_slug", "inventor_country", "filing_year", "fractional_patents")
 
 
 def biotech_counts_ordered(spark, tables_dir):

@@ -93,6 +93,28 @@ def write_by_category(counts: DataFrame, path: str, category_col: str = "categor
     return rows
 
 
+CATEGORY_COUNTS = T.StructType(
+    [
+        T.StructField("category", T.IntegerType()),
+        T.StructField("inventor_country", T.StringType()),
+        T.StructField("filing_year", T.IntegerType()),
+        T.StructField("fractional_patents", T.DoubleType()),
+        T.StructField("category_slug", T.StringType()),
+    ]
+)
+
+
+def read_by_category(spark: SparkSession, path: str) -> DataFrame:
+    """Read per-category outputs back; the slug folder name stays text (``01`` is not ``1``)."""
+    return (
+        spark.read.schema(CATEGORY_COUNTS)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .csv(path)
+    )
+
+
 def write_json_record(spark: SparkSession, record: dict, path: str) -> None:
     """Write one JSON document (a single small file) holding ``record``."""
     text = json.dumps(record, sort_keys=True, default=str)
