@@ -26,17 +26,13 @@ def _col(c: Column | str) -> Column:
 
 
 def fix_century(pub: Column | str) -> Column:
-    """Insert ``20`` after ``WO-`` when the body starts with 0, ``19`` when with 7, 8 or 9."""
-    pub = _col(pub)
-    rest = pub.substr(F.lit(4), F.length(pub))
-    return (
-        F.when(pub.startswith("WO-0"), F.concat(F.lit("WO-20"), rest))
-        .when(
-            pub.startswith("WO-7") | pub.startswith("WO-8") | pub.startswith("WO-9"),
-            F.concat(F.lit("WO-19"), rest),
-        )
-        .otherwise(pub)
-    )
+    """Insert ``20`` after ``WO-`` when the body starts with 0, ``19`` when with 7, 8 or 9.
+
+    Each step below reads its input once, so composing them keeps the
+    expression linear in size (the optimizer copies it into pushed-down filters).
+    """
+    twentieth = F.regexp_replace(_col(pub), r"^WO-(?=0)", "WO-20")
+    return F.regexp_replace(twentieth, r"^WO-(?=[789])", "WO-19")
 
 
 def strip_kind_code(pub: Column | str) -> Column:
@@ -46,11 +42,7 @@ def strip_kind_code(pub: Column | str) -> Column:
 
 def pad_serial(key: Column | str) -> Column:
     """Insert ``0`` after the sixth character of an 11-character key."""
-    key = _col(key)
-    return F.when(
-        F.length(key) == 11,
-        F.concat(key.substr(1, 6), F.lit("0"), key.substr(F.lit(7), F.length(key))),
-    ).otherwise(key)
+    return F.regexp_replace(_col(key), r"(?s)^(?<head>.{6})(?=.{5}\z)", "${head}0")
 
 
 def pct_key(pub: Column | str) -> Column:

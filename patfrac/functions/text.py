@@ -55,10 +55,13 @@ def null_if_missing(c: Column | str) -> Column:
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Double from decimal text; missing or malformed text gives null, never an error."""
-    t = null_if_missing(c)
-    trimmed = F.regexp_replace(t, r"^\s+|\s+$", "")
-    return F.when(t.rlike(DECIMAL_PATTERN), trimmed.cast(T.DoubleType()))
+    """Double from decimal text; missing or malformed text gives null, never an error.
+
+    No missing-value token is a plain decimal number, so the pattern alone
+    rejects them; the cast ignores the surrounding blanks the pattern allows.
+    """
+    c = _col(c)
+    return F.when(c.rlike(DECIMAL_PATTERN), c.cast(T.DoubleType()))
 
 
 def parse_integer(c: Column | str) -> Column:

@@ -33,6 +33,13 @@ def clean_inventors(records: DataFrame) -> DataFrame:
     ).select("pct_nbr", "ctry_code", parse_decimal(F.col("inv_share")).alias("inv_share"))
 
 
+def clean_typed_inventors(rows: DataFrame) -> DataFrame:
+    """``clean_inventors`` for rows whose share is already a double (such as merged tables)."""
+    return rows.where(
+        null_if_missing(F.col("pct_nbr")).isNotNull() & null_if_missing(F.col("ctry_code")).isNotNull()
+    ).select("pct_nbr", "ctry_code", F.col("inv_share").cast("double").alias("inv_share"))
+
+
 def inventor_rows_rejected(records: DataFrame) -> DataFrame:
     """Quarantine: rows cleaning drops or whose share is unusable, with the first reason."""
     share = parse_decimal(F.col("inv_share"))
@@ -103,6 +110,7 @@ __all__ = [
     "DECIMAL_PATTERN",
     "as_text_fields",
     "clean_inventors",
+    "clean_typed_inventors",
     "inventor_keys",
     "inventor_orphan_keys",
     "inventor_rows_rejected",

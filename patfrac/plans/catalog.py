@@ -214,6 +214,23 @@ def inventor_source_merge(spark, tables_dir):
     return stage_parquet(I.merge_inventor_sources(main, supplement), f"{out}/v1")
 
 
+def merged_inventor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main inventor records with the delivered files merged in (supplements replace by application)."""
+    ctx = _Ctx(spark, tables_dir)
+    supplement = I.supplement_inventor_rows(
+        delimited.inventor_file_rows(delimited.classify_inventor_lines(ctx.t.inventor_lines))
+    )
+    return I.merge_inventor_sources(I.main_inventor_rows(ctx.t.inventor_records), supplement)
+
+
+def merged_source_biotech_counts(spark, tables_dir):
+    """Biotech counts over the inventor table after the delivered files are merged in."""
+    ctx = _Ctx(spark, tables_dir)
+    merged = merged_inventor_table(spark, tables_dir)
+    clean = I.clean_typed_inventors(merged)
+    return C.fractional_counts(C.matched_rows(clean, ctx.biotech_keys()))
+
+
 # -- linking and counting -----------------------------------------------------
 
 

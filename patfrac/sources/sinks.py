@@ -89,7 +89,9 @@ def write_by_category(counts: DataFrame, path: str, category_col: str = "categor
     rows = counts.where(F.col(category_col).isNotNull()).withColumn(
         "category_slug", category_slug(F.col(category_col).cast("string"))
     )
-    write_csv(rows, path, partition_by=("category_slug",))
+    # One task per slug writes one file per output folder; a category's counts
+    # are bounded by countries x years, so no task grows with the feed.
+    write_csv(rows.repartition("category_slug"), path, partition_by=("category_slug",))
     return rows
 
 
@@ -116,9 +118,20 @@ def read_by_category(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json_record(spark: SparkSession, record: dict, path: str) -> None:
-    """Write one JSON document (a single small file) holding ``record``."""
+    """Write one JSON document holding ``record`` as ``<path>/record.json``.
+
+    The document is a few hundred bytes built on the driver, so it is written
+    through the Hadoop file-system API (any shared store) rather than by a job.
+    """
     text = json.dumps(record, sort_keys=True, default=str)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/record.json")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
 
 COUNTS_SCHEMA = COUNTS
