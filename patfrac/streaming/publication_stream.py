@@ -7,34 +7,31 @@ surviving row is then chosen as in the batch key table.  The stream:
 
 1. derives per record, with native expressions, its join key, whether the
    record qualifies for the sector (office, rule match, inventor country,
-   filing date) and its category;
-2. groups by key in a stateful operator (``applyInPandasWithState``) whose
-   state is the current version of each publication number of the key.  The
-   state lives in Spark's checkpointed state store, partitioned by key, with
-   no watermark, so records of any age are accepted.  The operator emits a row
-   only when a key's surviving row changes, carrying the old and the new row;
-3. in ``foreachBatch``, turns each change into a retraction of the old row's
-   contribution and an addition of the new one, joined with the inventor
-   contributions pre-aggregated per key and country, and merges the deltas
-   into the counts snapshot of that batch; key changes are appended to a
-   change log partitioned by batch.
-
-Outputs of batch ``n`` are written in overwrite mode to paths named by ``n``
-and read only from batches before ``n``, so replaying a batch after a restart
-rewrites identical outputs: together with the streaming checkpoint this gives
-exactly-once results whatever the batch boundaries.
+   filing date), its category, and the micro-batch timestamp it arrived in;
+2. keeps, per key, the list of every version delivered for it in a streaming
+   aggregation (``collect_list`` in Spark's checkpointed state store,
+   partitioned by key, no watermark, so records of any age are accepted);
+   update mode emits the full list of each key touched by the batch;
+3. in ``foreachBatch``, computes with array functions the key's surviving row
+   from the versions that arrived before this batch and from all versions; a
+   key whose row changed retracts the old row's contribution and adds the new
+   one, joined with the inventor contributions pre-aggregated per key and
+   country, and the deltas are merged into the counts snapshot of that batch;
+   key changes are appended to a change log partitioned by batch.
+
+The micro-batch timestamp is recorded in the streaming checkpoint and reused
+when a batch is replayed, and outputs of batch ``n`` are written in overwrite
+mode to paths named by ``n`` and read only from batches before ``n``; so a
+replay after a restart rewrites identical outputs and the final result does
+not depend on batch boundaries.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from patfrac.functions.keys import pct_key, valid_key
 from patfrac.functions.rules import RuleSet
@@ -45,13 +42,6 @@ from patfrac.schemas import PUBLICATIONS
 from patfrac.sources.sinks import stage_parquet
 from patfrac.sources.versioned import VersionedTable, path_exists
 
-CHANGE_SCHEMA = (
-    "pct_nbr string, old_present boolean, old_filing_date bigint, old_category int, "
-    "new_present boolean, new_filing_date bigint, new_category int"
-)
-STATE_SCHEMA = "versions string"
-
-
 @dataclass(frozen=True)
 class StreamSector:
     """How a record qualifies for a sector, and its category (null for uncategorised sectors)."""
@@ -79,7 +69,7 @@ def taxonomy_sector(name: str, taxonomy: RuleSet, office: str = PCT_OFFICE) -> S
 
 
 def record_facts(records: DataFrame, sector: StreamSector) -> DataFrame:
-    """Per record: key, publication number, arrival (microseconds), qualification, date, category.
+    """Per record: key, publication number, arrival, qualification, date, category, batch time.
 
     Records whose key can never be valid are dropped here: they cannot enter a
     key table under any version.
@@ -93,59 +83,76 @@ def record_facts(records: DataFrame, sector: StreamSector) -> DataFrame:
         qualifies.alias("qualifies"),
         "filing_date",
         F.when(qualifies, sector.category).alias("category"),
+        F.current_timestamp().alias("batch_time"),
     )
 
 
-def _survivor(versions: dict) -> tuple | None:
-    """The key's surviving row among current versions: smallest (number, date, category)."""
-    best = None
-    for pub, (_, qualifies, date, cat) in versions.items():
-        if qualifies:
-            cand = (pub, date, -1 if cat is None else cat)
-            if best is None or cand < best:
-                best = cand
-    if best is None:
-        return None
-    return best[1], (None if best[2] == -1 else best[2])
-
-
-def _optional_int(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def advance_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply a key's new records to its versions; emit the old and new surviving rows if they differ."""
-    versions = json.loads(state.get[0]) if state.exists else {}
-    old = _survivor(versions)
-    for pdf in batches:
-        for pub, ts, ok, date, cat in zip(
-            pdf["publication_number"], pdf["ingested_us"], pdf["qualifies"], pdf["filing_date"], pdf["category"]
-        ):
-            current = versions.get(pub)
-            if current is None or int(ts) > current[0]:
-                versions[pub] = [int(ts), bool(ok), _optional_int(date), _optional_int(cat)]
-    new = _survivor(versions)
-    state.update((json.dumps(versions, sort_keys=True),))
-    if old != new:
-        yield pd.DataFrame(
-            {
-                "pct_nbr": [key[0]],
-                "old_present": [old is not None],
-                "old_filing_date": pd.array([old[0] if old else None], dtype="Int64"),
-                "old_category": pd.array([old[1] if old else None], dtype="Int32"),
-                "new_present": [new is not None],
-                "new_filing_date": pd.array([new[0] if new else None], dtype="Int64"),
-                "new_category": pd.array([new[1] if new else None], dtype="Int32"),
-            }
-        )
+VERSION_FIELDS = ("batch_time", "publication_number", "ingested_us", "qualifies", "filing_date", "category")
 
 
-def key_changes(records: DataFrame, sector: StreamSector) -> DataFrame:
-    """Streaming changes of surviving key rows (see ``advance_key``)."""
+def key_versions(records: DataFrame, sector: StreamSector) -> DataFrame:
+    """Streaming aggregate: every version delivered for each key, with the batch it came in."""
     return (
         record_facts(records, sector)
         .groupBy("pct_nbr")
-        .applyInPandasWithState(advance_key, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        .agg(F.collect_list(F.struct(*VERSION_FIELDS)).alias("versions"))
+    )
+
+
+def _newest_first(a: Column, b: Column) -> Column:
+    pa, pb = a["publication_number"], b["publication_number"]
+    ta, tb = a["ingested_us"], b["ingested_us"]
+    return (
+        F.when(pa < pb, -1).when(pa > pb, 1).when(ta > tb, -1).when(ta < tb, 1).otherwise(0)
+    )
+
+
+def _survivor(latest: str) -> Column:
+    """Smallest (publication number, date, category) among qualifying current versions."""
+    rows = F.transform(
+        F.filter(latest, lambda e: e["qualifies"]),
+        lambda e: F.struct(
+            e["publication_number"].alias("p"), e["filing_date"].alias("d"), e["category"].alias("c")
+        ),
+    )
+    return F.array_min(rows)
+
+
+def key_changes(versions: DataFrame) -> DataFrame:
+    """Keys whose surviving row differs before and after the latest batch, with both rows.
+
+    Versions are sorted by publication number and newest arrival first, so the
+    current version of each number is the first of its run; the surviving row
+    is computed once from the versions of earlier batches and once from all.
+    """
+    newest_batch = F.array_max(F.transform("versions", lambda e: e["batch_time"]))
+    split = versions.select(
+        "pct_nbr",
+        F.array_sort("versions", _newest_first).alias("after"),
+        F.array_sort(F.filter("versions", lambda e: e["batch_time"] < newest_batch), _newest_first).alias("before"),
+    )
+
+    def current(name: str) -> Column:
+        return F.filter(
+            name,
+            lambda e, i: (i == 0) | (F.get(F.col(name), i - 1)["publication_number"] != e["publication_number"]),
+        )
+
+    rows = split.select("pct_nbr", current("before").alias("before"), current("after").alias("after")).select(
+        "pct_nbr", _survivor("before").alias("old"), _survivor("after").alias("new")
+    )
+
+    def cell(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.struct(F.col(f"{name}.d"), F.col(f"{name}.c")))
+
+    return rows.where(~cell("old").eqNullSafe(cell("new"))).select(
+        "pct_nbr",
+        F.col("old").isNotNull().alias("old_present"),
+        F.col("old.d").alias("old_filing_date"),
+        F.col("old.c").alias("old_category"),
+        F.col("new").isNotNull().alias("new_present"),
+        F.col("new.d").alias("new_filing_date"),
+        F.col("new.c").alias("new_category"),
     )
 
 
@@ -211,8 +218,8 @@ class SectorStream:
     def contributions_path(self) -> str:
         return f"{self.out_root}/inventor_contributions"
 
-    def on_batch(self, changes: DataFrame, batch_id: int) -> None:
-        changes = stage_parquet(changes, f"{self.out_root}/changes/batch_id={batch_id}")
+    def on_batch(self, versions: DataFrame, batch_id: int) -> None:
+        changes = stage_parquet(key_changes(versions), f"{self.out_root}/changes/batch_id={batch_id}")
         contributions = self.spark.read.parquet(self.contributions_path())
         previous = self.counts_table.read(before=batch_id)
         deltas = count_deltas(changes, contributions, self.categorized)
@@ -269,7 +276,7 @@ def run_sector_stream(
         .parquet(landing_dir)
     )
     writer = (
-        key_changes(records, sector)
+        key_versions(records, sector)
         .writeStream.foreachBatch(stream.on_batch)
         .outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
@@ -289,6 +296,7 @@ __all__ = [
     "count_deltas",
     "inventor_contributions",
     "key_changes",
+    "key_versions",
     "merge_counts",
     "record_facts",
     "run_sector_stream",
