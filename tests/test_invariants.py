@@ -130,3 +130,17 @@ def test_team_size_quantile_ranks(spark, tables):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (year, q, v)
+
+
+def test_hot_keys_are_salted_without_changing_rows(spark, tables):
+    from patfrac.operators import counts as C
+
+    ctx = catalog._Ctx(spark, tables)
+    keys, clean = ctx.biotech_keys(), ctx.clean_inventors()
+    hot = C.hot_keys(clean, threshold=50).collect()
+    assert hot, "the tables hold a key with many inventor rows"
+    plain = C.matched_rows(clean, keys, hot_threshold=10**12)
+    salted = C.matched_rows(clean, keys, hot_threshold=50, salt_buckets=8)
+    a, b = diff_multisets([tuple(r) for r in plain.collect()], [tuple(r) for r in salted.collect()])
+    assert not a and not b
+    assert "_salt" in _plan(salted)
