@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from patfrac.functions.text import filing_year
 
 
-def key_match_flags(keys: DataFrame, matched: DataFrame) -> DataFrame:
-    """Each key with ``matched`` true when any matched row carries it (never null)."""
+def key_match_flags(keys: DataFrame, matched: DataFrame, carry: tuple[str, ...] = ("filing_date",)) -> DataFrame:
+    """Each key (with its ``carry`` columns) and ``matched``: true when any matched row has it."""
     hit = matched.select("pct_nbr").distinct().withColumn("_hit", F.lit(True))
     return keys.join(hit, "pct_nbr", "left").select(
-        "pct_nbr", "filing_date", F.coalesce(F.col("_hit"), F.lit(False)).alias("matched")
+        "pct_nbr", *carry, F.coalesce(F.col("_hit"), F.lit(False)).alias("matched")
     )
 
 

@@ -21,7 +21,7 @@ from patfrac.operators import report as R
 from patfrac.operators import selection as S
 from patfrac.operators import versions as V
 from patfrac.plans.report_run import SHIPPED_REPORT_CONFIG, build_report
-from patfrac.plans.sector_run import SectorResult, record_frame, run_sector, run_sectors
+from patfrac.plans.sector_run import SectorResult, record_frame, run_sector, run_sectors, run_sizes
 from patfrac.session import new_run_dir
 from patfrac.sources import delimited
 from patfrac.sources.sinks import read_by_category, read_counts, stage_parquet, write_csv
@@ -431,9 +431,7 @@ def match_coverage_report(spark, tables_dir):
 def ict_match_coverage(spark, tables_dir):
     ctx = _Ctx(spark, tables_dir)
     keys = ctx.ict_keys()
-    flags = D.key_match_flags(keys, C.matched_rows(ctx.clean_inventors(), keys)).join(
-        keys.select("pct_nbr", ICT_CATEGORY), "pct_nbr"
-    )
+    flags = D.key_match_flags(keys, C.matched_rows(ctx.clean_inventors(), keys), carry=("filing_date", ICT_CATEGORY))
     return D.match_coverage(flags, by=(ICT_CATEGORY,))
 
 
@@ -468,34 +466,10 @@ def run_record(spark, tables_dir):
 
 
 def sector_run_sizes(spark, tables_dir):
-    """Per sector: selection rows, keys, matched keys, matched rows, count rows."""
-    ctx = _Ctx(spark, tables_dir)
-    parts = []
-    for name, sel, extras, cat in (
-        (BIOTECH, ctx.biotech_selection(), ("filing_date",), None),
-        (ICT, ctx.ict_selection(), ("filing_date", ICT_CATEGORY), ICT_CATEGORY),
-    ):
-        keys = K.build_keys(sel, extras)
-        matched = C.matched_rows(ctx.clean_inventors(), keys, extras)
-        counts = C.fractional_counts(matched)
-        metrics = [
-            ("n_selection_rows", sel),
-            ("n_keys", keys),
-            ("n_keys_matched", matched.select("pct_nbr").distinct()),
-            ("n_matched_rows", matched),
-            ("n_count_rows", counts),
-        ]
-        for metric, df in metrics:
-            parts.append(df.agg(F.count(F.lit(1)).alias("v")).select(
-                F.lit(name).alias("sector"), F.lit(metric).alias("metric"), "v"
-            ))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    names = [m for m, _ in metrics]
-    return long.groupBy("sector").agg(
-        *[F.sum(F.when(F.col("metric") == m, F.col("v"))).cast("bigint").alias(m) for m in names]
-    )
+    """Per sector: selection rows, keys, matched keys, matched rows, count rows of a whole run."""
+    biotech = run_biotech(spark, tables_dir, job="sector_run_sizes")
+    ict = run_ict(spark, tables_dir, job="sector_run_sizes")
+    return run_sizes(biotech).unionByName(run_sizes(ict))
 
 
 def two_sector_counts(spark, tables_dir):
