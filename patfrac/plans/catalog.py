@@ -204,12 +204,19 @@ def inventor_line_rejects(spark, tables_dir):
 
 
 def inventor_source_merge(spark, tables_dir):
-    """Upsert the typed supplement rows into the main inventor table, by application."""
+    """Upsert the typed supplement rows into the main inventor table, by application.
+
+    The main table and the supplement are staged first, so the merge reads
+    each once (the supplement feeds both the replaced ids and the new rows).
+    """
     ctx = _Ctx(spark, tables_dir)
     out = new_run_dir(spark, "inventor_source_merge")
     main = stage_parquet(I.main_inventor_rows(ctx.t.inventor_records), f"{out}/v0")
-    supplement = I.supplement_inventor_rows(
-        delimited.inventor_file_rows(delimited.classify_inventor_lines(ctx.t.inventor_lines))
+    supplement = stage_parquet(
+        I.supplement_inventor_rows(
+            delimited.inventor_file_rows(delimited.classify_inventor_lines(ctx.t.inventor_lines))
+        ),
+        f"{out}/supplement",
     )
     return stage_parquet(I.merge_inventor_sources(main, supplement), f"{out}/v1")
 

@@ -17,7 +17,8 @@ surviving row is then chosen as in the batch key table.  The stream:
    key whose row changed retracts the old row's contribution and adds the new
    one, joined with the inventor contributions pre-aggregated per key and
    country, and the deltas are merged into the counts snapshot of that batch;
-   key changes are appended to a change log partitioned by batch.
+   the changes themselves are kept as the key table's change log, partitioned
+   by batch.
 
 The micro-batch timestamp is recorded in the streaming checkpoint and reused
 when a batch is replayed, and outputs of batch ``n`` are written in overwrite
@@ -219,17 +220,12 @@ class SectorStream:
         return f"{self.out_root}/inventor_contributions"
 
     def on_batch(self, versions: DataFrame, batch_id: int) -> None:
-        changes = stage_parquet(key_changes(versions), f"{self.out_root}/changes/batch_id={batch_id}")
+        """Stage the batch's key changes (they double as the key change log), then merge counts."""
+        changes = stage_parquet(key_changes(versions), f"{self.key_log}/batch_id={batch_id}")
         contributions = self.spark.read.parquet(self.contributions_path())
         previous = self.counts_table.read(before=batch_id)
         deltas = count_deltas(changes, contributions, self.categorized)
         self.counts_table.write(merge_counts(previous, deltas), batch_id)
-        changes.select(
-            "pct_nbr",
-            F.col("new_present").alias("present"),
-            F.col("new_filing_date").alias("filing_date"),
-            F.col("new_category").alias("category"),
-        ).write.mode("overwrite").parquet(f"{self.key_log}/batch_id={batch_id}")
 
     def counts(self) -> DataFrame:
         """The current counts (empty before the first batch)."""
@@ -240,13 +236,13 @@ class SectorStream:
         return snap.select("category", "inventor_country", "filing_year", "fractional_patents")
 
     def keys(self) -> DataFrame:
-        """The current key table: the latest logged row of each key that is still present."""
+        """The current key table: each key's row from the latest batch that changed it, if present."""
         log = self.spark.read.parquet(self.key_log)
         latest = log.groupBy("pct_nbr").agg(
-            F.max(F.struct("batch_id", "present", "filing_date", "category")).alias("_l")
+            F.max(F.struct("batch_id", "new_present", "new_filing_date", "new_category")).alias("_l")
         )
-        return latest.where("_l.present").select(
-            "pct_nbr", F.col("_l.filing_date").alias("filing_date"), F.col("_l.category").alias("category")
+        return latest.where("_l.new_present").select(
+            "pct_nbr", F.col("_l.new_filing_date").alias("filing_date"), F.col("_l.new_category").alias("category")
         )
 
 
