@@ -85,6 +85,17 @@ def matched_rows(
     return rows.join(replicas, ["pct_nbr", "_salt"], "inner").select("pct_nbr", "ctry_code", "inv_share", *cols)
 
 
+def keep_selected(clean: DataFrame, keys: DataFrame) -> DataFrame:
+    """Inventor rows whose key was selected (a semi join: key attributes are not attached)."""
+    return clean.join(keys.select("pct_nbr").distinct(), "pct_nbr", "left_semi")
+
+
+def attach_key_attributes(rows: DataFrame, keys: DataFrame, carry: Sequence[str] = ("filing_date",)) -> DataFrame:
+    """Attach the key table's attributes to rows (many-to-one left join; keys are unique)."""
+    cols = [c for c in carry if c in keys.columns]
+    return rows.join(keys.select("pct_nbr", *cols), "pct_nbr", "left")
+
+
 def countable_condition(date_col: str = "filing_date") -> Column:
     return (
         F.col("ctry_code").isNotNull()

@@ -55,17 +55,20 @@ def build_keys(
     selection: DataFrame,
     extra_columns: Sequence[str] = ("filing_date",),
     publication_col: str = "publication_number",
+    order_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Unique key table: ``pct_nbr`` plus the extra columns the selection carries.
 
     Extra columns the selection lacks are skipped.  Rows with an invalid key or
     a null ``filing_date`` are dropped (a date of 0 stays).  The surviving row
-    of a key has the smallest publication number, then the smallest extra
-    values in the order given.
+    of a key is the smallest by ``order_by`` (default: the publication number,
+    then the extra columns in the order given; nulls sort first).
     """
     extras = [c for c in extra_columns if c in selection.columns]
+    order = list(order_by) if order_by else [publication_col, *extras]
     rows = valid_key_rows(selection, publication_col)
-    winner = F.min(F.struct(F.col(publication_col).alias("_pub"), *[F.col(c) for c in extras]))
+    fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)] + [F.col(c) for c in extras]
+    winner = F.min(F.struct(*fields))
     return rows.groupBy("pct_nbr").agg(winner.alias("_w")).select(
         "pct_nbr", *[F.col(f"_w.{c}").alias(c) for c in extras]
     )

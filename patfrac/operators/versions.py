@@ -20,8 +20,8 @@ MICROS_PER_DAY = 86_400_000_000
 def latest_versions(pubs: DataFrame, key: str = "publication_number", order: str = "ingested_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value, all columns copied.
 
-    Rows tying on (key, order) are copies by contract; should they differ, the
-    largest row wins, so the result is still deterministic.
+    Rows tying on (key, order) are copies of one record; should they differ,
+    the largest row wins, so the result is still deterministic.
     """
     rest = [c for c in pubs.columns if c not in (key, order)]
     latest = F.max(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_v")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalog jobs, used to test them.
+"""Expected results of the catalog jobs, stated in SQL (DuckDB dialect) for tests.
 
 Each constant states, over the five tables registered as views under their own
 names, what the catalog job of the same name returns.  The statements are

@@ -12,8 +12,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patfrac.operators.report import country_ranking, group_series, load_country_groups
+from patfrac.operators.report import country_ranking, group_series, load_country_groups, ranking_column_names
 from patfrac.sources.sinks import read_counts, stage_parquet, write_csv
 
 # Built-in report settings; a report configuration overrides any of them.
@@ -40,6 +41,24 @@ def report_settings(config: Mapping[str, object] | None = None) -> dict:
     return settings
 
 
+def ranking_file(ranking: DataFrame, recent_start: int) -> DataFrame:
+    """The ranking as written for readers: totals named by the year ranges they cover.
+
+    For example ``fractional_1978_2024`` and ``fractional_2010_2024``.  Should
+    the two names coincide (``recent_start`` is the first year), the recent
+    total is suffixed ``_recent`` so that both columns are kept.
+    """
+    first = ranking.select("first_year", "last_year").first()
+    if first is None:
+        return ranking.select("country", "fractional_all", "fractional_recent")
+    all_name, recent_name = ranking_column_names(first.first_year, first.last_year, recent_start)
+    if recent_name == all_name:
+        recent_name = f"{recent_name}_recent"
+    return ranking.select(
+        "country", F.col("fractional_all").alias(all_name), F.col("fractional_recent").alias(recent_name)
+    )
+
+
 def build_report(
     spark: SparkSession,
     counts_path: str,
@@ -58,6 +77,6 @@ def build_report(
     shares = table.select("filing_year", "country_group", "share")
     write_csv(series, f"{out_dir}/group_series", single_file=True)
     write_csv(shares, f"{out_dir}/group_shares", single_file=True)
-    ranking = country_ranking(counts, recent_start=int(s["recent_start"]))
-    write_csv(ranking, f"{out_dir}/country_ranking", single_file=True)
+    ranking = stage_parquet(country_ranking(counts, recent_start=int(s["recent_start"])), f"{out_dir}/ranking_table")
+    write_csv(ranking_file(ranking, int(s["recent_start"])), f"{out_dir}/country_ranking", single_file=True)
     return ReportResult(series=series, shares=shares, ranking=ranking, out_dir=out_dir)

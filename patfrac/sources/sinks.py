@@ -72,6 +72,17 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_keys(spark: SparkSession, path: str, category_col: str | None = None) -> DataFrame:
+    """Read a saved key table back: ``pct_nbr`` text, ``filing_date`` bigint, optional category int."""
+    df = read_csv_text(spark, path)
+    required = ["pct_nbr", "filing_date"] + ([category_col] if category_col else [])
+    require_columns(df, required, f"key table at {path}")
+    cols = [F.col("pct_nbr").cast("string"), F.col("filing_date").cast("bigint")]
+    if category_col:
+        cols.append(F.col(category_col).cast("int"))
+    return df.select(*cols)
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read delimited text with a header and cast the declared columns by name."""
     df = read_csv_text(spark, path)

@@ -1,4 +1,4 @@
-"""Helpers comparing Spark results with DuckDB reference statements."""
+"""Helpers comparing Spark results with DuckDB statements of the expected rows."""
 
 from __future__ import annotations
 
@@ -67,5 +67,5 @@ def assert_same_rows(spark_df, con, sql: str, places: int = 6, ordered: bool = F
     only_s, only_d = diff_multisets(s_rows, d_rows, places)
     assert not only_s and not only_d, (
         f"{sum(only_s.values())} rows only in Spark, e.g. {list(only_s)[:3]}; "
-        f"{sum(only_d.values())} only in reference, e.g. {list(only_d)[:3]}"
+        f"{sum(only_d.values())} only in DuckDB, e.g. {list(only_d)[:3]}"
     )

@@ -1,4 +1,4 @@
-"""Each catalog job equals its DuckDB reference statement on the shipped tables."""
+"""Each catalog job equals the DuckDB statement of what it returns, on the shipped tables."""
 
 from __future__ import annotations
 

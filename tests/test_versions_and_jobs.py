@@ -129,3 +129,46 @@ def test_top_category_ties_go_to_smaller_category(spark):
     got = {r.inventor_country: (r.top_category, r.top_fractional, r.total_fractional, r.top_share)
            for r in R.top_category_per_country(cc).collect()}
     assert got == {"US": (1, 1.0, 2.0, 0.5), "JP": (2, 0.25, 0.25, 1.0)}
+
+
+def test_key_table_round_trip_and_links(spark, small_dir):
+    from patfrac.operators import counts as C
+    from patfrac.sources.sinks import read_keys
+
+    keys = catalog.ict_key_table(spark, small_dir)
+    out = new_run_dir(spark, "keys_round_trip")
+    write_csv(keys, out)
+    back = read_keys(spark, out, category_col="ict_category")
+    a, b = diff_multisets(_rows(keys), _rows(back))
+    assert not a and not b
+    clean = catalog.inventor_rows_clean(spark, small_dir)
+    semi = C.keep_selected(clean, keys)
+    linked = C.attach_key_attributes(semi, keys, ("filing_date", "ict_category")).select(
+        "pct_nbr", "ctry_code", "inv_share", "filing_date", "ict_category"
+    )
+    a, b = diff_multisets(_rows(linked), _rows(catalog.ict_matched_rows(spark, small_dir)))
+    assert not a and not b
+
+
+def test_key_order_override(spark):
+    from patfrac.operators.keys import build_keys
+
+    # Made up for the test: two records of one key with different dates.
+    sel = spark.createDataFrame(
+        [("WO-2010123456-A1", 20100105), ("WO-2010123456-A3", 20090101)],
+        "publication_number string, filing_date bigint",
+    )
+    assert build_keys(sel).first().filing_date == 20100105
+    assert build_keys(sel, order_by=["filing_date"]).first().filing_date == 20090101
+
+
+def test_ranking_file_names_carry_years(spark):
+    from patfrac.plans.report_run import ranking_file
+
+    counts = spark.createDataFrame(
+        [("US", 2001, 1.0), ("JP", 2012, 2.0)], "inventor_country string, filing_year int, fractional_patents double"
+    )
+    out = ranking_file(R.country_ranking(counts, 2010), 2010)
+    assert out.columns == ["country", "fractional_2001_2012", "fractional_2010_2012"]
+    same = ranking_file(R.country_ranking(counts, 2001), 2001)
+    assert same.columns == ["country", "fractional_2001_2012", "fractional_2001_2012_recent"]
