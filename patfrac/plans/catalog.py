@@ -26,7 +26,7 @@ from patfrac.session import new_run_dir
 from patfrac.sources import delimited
 from patfrac.sources.sinks import read_by_category, read_counts, stage_parquet, write_csv
 from patfrac.sources.sql_selection import bundled_sql, sql_selection
-from patfrac.sources.tables import Tables
+from patfrac.sources.tables import Tables, table_path
 
 BIOTECH = "biotech"
 ICT = "ict"
@@ -81,7 +81,8 @@ class _Ctx:
         return C.category_counts(self.ict_matched(), ICT_CATEGORY)
 
     def inputs(self) -> dict:
-        return {"tables": self.tables_dir}
+        names = ("publications", "inventor_records", "ipc_rules")
+        return {n: table_path(self.tables_dir, n) for n in names}
 
 
 # -- selection ----------------------------------------------------------------

@@ -14,12 +14,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are designed for: adaptive execution re-plans joins from
-# runtime sizes, coalesces small shuffle partitions and splits skewed ones.
+# Settings the jobs are designed for.  Adaptive execution re-plans joins from
+# measured sizes: a side is broadcast only when its measured size is under the
+# adaptive threshold (static, estimate-based broadcasts are off), small shuffle
+# partitions are coalesced and skewed ones split.  Stream state lives in
+# RocksDB so that per-key version lists need not fit in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
 }
 
