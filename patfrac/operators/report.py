@@ -153,30 +153,23 @@ def _distinct_values(df: DataFrame, col: str, limit: int = MAX_PIVOT_VALUES) ->
 def country_year_matrix(counts: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
     """Full year x country grid: each present year times each present country, 0 when absent.
 
-    The country list (bounded) becomes one conditional sum per country in a
-    single aggregate by year; the wide rows are unpivoted back to cells.  Column
-    aliases are positional, so case-variant codes such as ``US`` and ``us``
-    stay distinct.
+    The grid is the feature, so its size is years x countries.  The country list
+    is collected (bounded by ``MAX_PIVOT_VALUES``) and exploded onto the distinct
+    years; the summed cells are then left-joined onto the grid.  Case-variant
+    codes such as ``US`` and ``us`` stay distinct.
     """
     if countries is None:
         countries = _distinct_values(counts, "inventor_country")
-    v = F.col("fractional_patents")
-    country = F.col("inventor_country")
-    sums = [
-        F.coalesce(F.sum(F.when(country == F.lit(c), v)), F.lit(0.0)).alias(f"_c{i}")
-        for i, c in enumerate(countries)
-    ]
-    if not sums:
-        return counts.select("filing_year", "inventor_country", "fractional_patents").limit(0)
-    wide = counts.groupBy("filing_year").agg(*sums)
-    cells = F.array(
-        *[
-            F.struct(F.lit(c).alias("inventor_country"), F.col(f"_c{i}").alias("fractional_patents"))
-            for i, c in enumerate(countries)
-        ]
+    cells = counts.groupBy("filing_year", "inventor_country").agg(
+        F.sum("fractional_patents").alias("fractional_patents")
+    )
+    if not countries:
+        return cells.select("filing_year", "inventor_country", "fractional_patents")
+    grid = counts.select("filing_year").distinct().select(
+        "filing_year", F.explode(F.array(*[F.lit(c) for c in countries])).alias("inventor_country")
     )
-    return wide.select("filing_year", F.explode(cells).alias("_e")).select(
-        "filing_year", "_e.inventor_country", "_e.fractional_patents"
+    return grid.join(cells, ["filing_year", "inventor_country"], "left").select(
+        "filing_year", "inventor_country", F.coalesce(F.col("fractional_patents"), F.lit(0.0)).alias("fractional_patents")
     )
 
 
