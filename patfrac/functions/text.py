@@ -10,6 +10,8 @@ or silently reading ``0.5d`` as a number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,10 +50,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def null_if_missing(c: Column | str) -> Column:
-    """The text itself, or null when it is null or one of ``MISSING_TOKENS``."""
+def null_if_missing(c: Column | str, missing: Sequence[str] = MISSING_TOKENS) -> Column:
+    """The text itself, or null when it is null or one of ``missing`` (default ``MISSING_TOKENS``)."""
     c = _col(c)
-    return F.when(~c.isin(*MISSING_TOKENS), c)
+    return F.when(~c.isin(*missing), c)
 
 
 def parse_decimal(c: Column | str) -> Column:

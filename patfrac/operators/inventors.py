@@ -8,10 +8,12 @@ key collapses to one row per task before it is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patfrac.functions.text import DECIMAL_PATTERN, null_if_missing, parse_decimal
+from patfrac.functions.text import DECIMAL_PATTERN, MISSING_TOKENS, null_if_missing, parse_decimal
 
 INVENTOR_TEXT_COLUMNS = ("pct_nbr", "ctry_code", "inv_share")
 
@@ -21,15 +23,17 @@ def as_text_fields(records: DataFrame, columns=INVENTOR_TEXT_COLUMNS) -> DataFra
     return records.select(*[F.col(c).cast("string").alias(c) for c in columns])
 
 
-def clean_inventors(records: DataFrame) -> DataFrame:
+def clean_inventors(records: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Drop rows with a missing key or country; parse the share (bad text becomes null).
 
     Key and country stay exactly as stored.  Rows with null, zero or negative
     shares are kept: they count as linked rows even though they never count
-    towards fractional totals.
+    towards fractional totals.  ``missing`` lists the text read as missing; pass
+    ``("",)`` to keep the country code ``NA`` (Namibia).
     """
     return records.where(
-        null_if_missing(F.col("pct_nbr")).isNotNull() & null_if_missing(F.col("ctry_code")).isNotNull()
+        null_if_missing(F.col("pct_nbr"), missing).isNotNull()
+        & null_if_missing(F.col("ctry_code"), missing).isNotNull()
     ).select("pct_nbr", "ctry_code", parse_decimal(F.col("inv_share")).alias("inv_share"))
 
 

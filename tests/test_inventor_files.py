@@ -170,3 +170,10 @@ def test_reject_reasons_take_the_first_that_applies(spark):
     assert got == {1: "missing_key", 2: "missing_key", 3: "missing_country", 4: "bad_share",
                    5: "non_positive_share", 6: "non_positive_share"}
     assert [r.inv_share for r in clean_inventors(df).collect()] == [None, -0.25, 0.0, 0.5]
+
+
+def test_namibia_kept_when_only_empty_text_is_missing(spark):
+    # Made up for the test.
+    df = spark.createDataFrame([(1, "WO1", "R", "NA", "1", "0.5"), (2, "WO1", "R", "", "1", "0.5")], INVENTOR_RECORDS)
+    assert [r.ctry_code for r in clean_inventors(df).collect()] == []
+    assert [r.ctry_code for r in clean_inventors(df, missing=("",)).collect()] == ["NA"]
