@@ -51,10 +51,47 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in rows]
 
 
-def diff_multisets(a: list[tuple], b: list[tuple], places: int = 6) -> tuple[Counter, Counter]:
+def _split_floats(row):
+    key, floats = [], []
+    for v in row:
+        (floats if isinstance(v, float) else key).append(v)
+    return tuple(key), floats
+
+
+def diff_multisets(a: list[tuple], b: list[tuple], places: int = 6, tol: float = 1e-9) -> tuple[Counter, Counter]:
+    """Rows of ``a`` missing from ``b`` and vice versa.
+
+    Values are compared after rounding; rows left over (a sum on a rounding
+    boundary can round either way when two engines add in different orders)
+    are paired by their non-float values and accepted when every float agrees
+    within ``tol`` (relative, or absolute near zero).
+    """
     ca = Counter(norm(r, places) for r in a)
     cb = Counter(norm(r, places) for r in b)
-    return ca - cb, cb - ca
+    only_a, only_b = ca - cb, cb - ca
+    if not only_a or not only_b:
+        return only_a, only_b
+    rest_a = [r for r in a if norm(r, places) in only_a]
+    rest_b = [r for r in b if norm(r, places) in only_b]
+    pool: dict = {}
+    for r in rest_b:
+        k, f = _split_floats(norm(r, 15))
+        pool.setdefault(k, []).append(f)
+    left = []
+    for r in rest_a:
+        k, f = _split_floats(norm(r, 15))
+        cands = pool.get(k, [])
+        hit = next(
+            (i for i, g in enumerate(cands)
+             if len(g) == len(f) and all(x == y or abs(x - y) <= tol * max(1.0, abs(x), abs(y)) for x, y in zip(f, g))),
+            None,
+        )
+        if hit is None:
+            left.append(r)
+        else:
+            cands.pop(hit)
+    right = [tuple(list(k)) for k, gs in pool.items() for _ in gs]
+    return Counter(norm(r, places) for r in left), Counter(right)
 
 
 def assert_same_rows(spark_df, con, sql: str, places: int = 6, ordered: bool = False) -> None:
