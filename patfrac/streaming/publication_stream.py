@@ -16,7 +16,9 @@ surviving row is then chosen as in the batch key table.  The stream:
    from the versions that arrived before this batch and from all versions; a
    key whose row changed retracts the old row's contribution and adds the new
    one, joined with the inventor contributions pre-aggregated per key and
-   country, and the deltas are merged into the counts snapshot of that batch;
+   country (stored in hash buckets of the key, so a batch reads only the
+   buckets of the keys it changed), and the deltas are merged into the counts
+   snapshot of that batch;
    the changes themselves are kept as the key table's change log, partitioned
    by batch.
 
@@ -157,6 +159,15 @@ def key_changes(versions: DataFrame) -> DataFrame:
     )
 
 
+# Hash buckets of the key in the stored inventor contributions; a micro-batch
+# reads only the buckets holding the keys it changed.
+CONTRIBUTION_BUCKETS = 256
+
+
+def key_bucket(col: str = "pct_nbr", buckets: int = CONTRIBUTION_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
 def inventor_contributions(inventor_records: DataFrame) -> DataFrame:
     """Countable inventor rows pre-aggregated per key and country: share total and row count."""
     clean = clean_inventors(as_text_fields(inventor_records))
@@ -164,9 +175,26 @@ def inventor_contributions(inventor_records: DataFrame) -> DataFrame:
         clean.where(F.col("inv_share") > 0)
         .groupBy("pct_nbr", "ctry_code")
         .agg(F.sum("inv_share").alias("share_sum"), F.count(F.lit(1)).alias("n_rows"))
+        .withColumn("bucket", key_bucket())
     )
 
 
+def write_contributions(contributions: DataFrame, path: str) -> None:
+    """Store contributions partitioned by key bucket (one task per bucket writes its folder)."""
+    contributions.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+def touched_contributions(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
+    """The stored contributions of the buckets holding the changed keys.
+
+    The bucket numbers (at most ``CONTRIBUTION_BUCKETS``) become a literal
+    partition filter, so the scan lists and reads only those folders.
+    """
+    buckets = [r[0] for r in changes.select(key_bucket().alias("b")).distinct().collect()]
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("bucket").isin(*buckets)) if buckets else stored.limit(0)
+
+
 def count_deltas(changes: DataFrame, contributions: DataFrame, categorized: bool) -> DataFrame:
     """Signed count cells of a batch of key changes: old rows retracted, new rows added."""
     old = changes.where("old_present").select(
@@ -222,7 +250,7 @@ class SectorStream:
     def on_batch(self, versions: DataFrame, batch_id: int) -> None:
         """Stage the batch's key changes (they double as the key change log), then merge counts."""
         changes = stage_parquet(key_changes(versions), f"{self.key_log}/batch_id={batch_id}")
-        contributions = self.spark.read.parquet(self.contributions_path())
+        contributions = touched_contributions(self.spark, self.contributions_path(), changes)
         previous = self.counts_table.read(before=batch_id)
         deltas = count_deltas(changes, contributions, self.categorized)
         self.counts_table.write(merge_counts(previous, deltas), batch_id)
@@ -265,7 +293,7 @@ def run_sector_stream(
     """
     stream = SectorStream(spark, out_root, categorized)
     if not path_exists(spark, f"{stream.contributions_path()}/_SUCCESS"):
-        stage_parquet(inventor_contributions(inventor_records), stream.contributions_path())
+        write_contributions(inventor_contributions(inventor_records), stream.contributions_path())
     records = (
         spark.readStream.schema(PUBLICATIONS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
