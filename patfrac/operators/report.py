@@ -173,13 +173,18 @@ def country_year_matrix(counts: DataFrame, countries: Sequence[str] | None = Non
     )
 
 
-def selected_country_series(counts: DataFrame, countries: Sequence[str] = ("CN", "US", "JP", "UK")) -> DataFrame:
-    """Years with any of ``countries`` and one column per country (summed, 0 when absent)."""
+def selected_country_series(
+    counts: DataFrame, countries: Sequence[str] = ("CN", "US", "JP", "UK"), by: Sequence[str] = ()
+) -> DataFrame:
+    """Years with any of ``countries`` and one column per country (summed, 0 when absent).
+
+    ``by`` columns (such as a category) give one series per value.
+    """
     v = F.col("fractional_patents")
     country = F.col("inventor_country")
     return (
         counts.where(country.isin(*countries))
-        .groupBy("filing_year")
+        .groupBy(*by, "filing_year")
         .agg(*[F.coalesce(F.sum(F.when(country == F.lit(c), v)), F.lit(0.0)).alias(c) for c in countries])
     )
 

@@ -369,6 +369,11 @@ def selected_country_series(spark, tables_dir):
     return R.selected_country_series(_Ctx(spark, tables_dir).biotech_counts())
 
 
+def ict_category_selected_series(spark, tables_dir):
+    """The CN, US, JP and UK yearly series side by side, for every ICT category."""
+    return R.selected_country_series(ict_category_counts(spark, tables_dir), by=(ICT_CATEGORY,))
+
+
 def top_countries_per_year(spark, tables_dir):
     return R.top_countries_per_year(_Ctx(spark, tables_dir).biotech_counts(), 5)
 

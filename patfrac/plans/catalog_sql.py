@@ -405,6 +405,14 @@ SELECT filing_year,
        coalesce(sum(fractional_patents) FILTER (WHERE inventor_country = 'UK'), 0.0) AS "UK"
 FROM bio_counts WHERE inventor_country IN ('CN', 'US', 'JP', 'UK') GROUP BY filing_year""")
 
+ICT_CATEGORY_SELECTED_SERIES_SQL = _with("""
+SELECT ict_category, filing_year,
+       coalesce(sum(fractional_patents) FILTER (WHERE inventor_country = 'CN'), 0.0) AS "CN",
+       coalesce(sum(fractional_patents) FILTER (WHERE inventor_country = 'US'), 0.0) AS "US",
+       coalesce(sum(fractional_patents) FILTER (WHERE inventor_country = 'JP'), 0.0) AS "JP",
+       coalesce(sum(fractional_patents) FILTER (WHERE inventor_country = 'UK'), 0.0) AS "UK"
+FROM ict_cat_counts WHERE inventor_country IN ('CN', 'US', 'JP', 'UK') GROUP BY ict_category, filing_year""")
+
 TOP_COUNTRIES_PER_YEAR_SQL = _with("""
 SELECT filing_year, CAST(rank AS INTEGER) AS rank, inventor_country, fractional_patents FROM (
   SELECT *, row_number() OVER (PARTITION BY filing_year
