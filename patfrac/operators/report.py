@@ -189,6 +189,32 @@ def selected_country_series(
     )
 
 
+def specialisation_index(sector_counts: DataFrame, all_counts: DataFrame) -> DataFrame:
+    """Revealed technological advantage per country and year.
+
+    A country's share of the year's sector total divided by its share of the
+    year's total over all patents; above 1 the country is specialised in the
+    sector.  Null when the country has no patents in the baseline that year.
+    Year totals are window sums over count cells (one partition per year,
+    bounded by the number of countries).
+    """
+    year = Window.partitionBy("filing_year")
+    v = F.col("fractional_patents")
+    sector = sector_counts.select(
+        "inventor_country", "filing_year", v.alias("sector_patents"), (v / F.sum(v).over(year)).alias("_s")
+    )
+    base = all_counts.select(
+        "inventor_country", "filing_year", v.alias("all_patents"), (v / F.sum(v).over(year)).alias("_a")
+    )
+    return sector.join(base, ["inventor_country", "filing_year"], "left").select(
+        "inventor_country",
+        "filing_year",
+        "sector_patents",
+        "all_patents",
+        F.when(F.col("_a") > 0, F.col("_s") / F.col("_a")).alias("rta"),
+    )
+
+
 def _rounded(c: Column, places: int = 9) -> Column:
     return F.round(c, places)
 

@@ -115,6 +115,20 @@ def select_by_rules(pubs: DataFrame, rules: RuleSet, office: str = PCT_OFFICE) -
     )
 
 
+def select_all_pct(pubs: DataFrame, office: str = PCT_OFFICE) -> DataFrame:
+    """All PCT records naming an inventor country, one row per distinct country (no code rule).
+
+    This is the whole-office baseline a sector is compared with.
+    """
+    return filter_office(pubs, office).select(
+        "publication_number",
+        "application_number",
+        "pct_number",
+        "filing_date",
+        F.explode(distinct_countries(inventor_countries())).alias("inventor_country"),
+    )
+
+
 def primary_category(rules: RuleSet, codes=None) -> F.Column:
     """Lowest group number among the codes' classifications; null when none is classified."""
     return rules.array_min_group(ipc_codes() if codes is None else codes)

@@ -374,6 +374,14 @@ def ict_category_selected_series(spark, tables_dir):
     return R.selected_country_series(ict_category_counts(spark, tables_dir), by=(ICT_CATEGORY,))
 
 
+def revealed_technological_advantage(spark, tables_dir):
+    """Biotech specialisation of each inventor country per filing year, against all PCT patents."""
+    ctx = _Ctx(spark, tables_dir)
+    all_keys = K.build_keys(S.select_all_pct(ctx.pubs))
+    all_counts = C.fractional_counts(C.matched_rows(ctx.clean_inventors(), all_keys))
+    return R.specialisation_index(ctx.biotech_counts(), all_counts)
+
+
 def top_countries_per_year(spark, tables_dir):
     return R.top_countries_per_year(_Ctx(spark, tables_dir).biotech_counts(), 5)
 

@@ -413,6 +413,37 @@ SELECT ict_category, filing_year,
        coalesce(sum(fractional_patents) FILTER (WHERE inventor_country = 'UK'), 0.0) AS "UK"
 FROM ict_cat_counts WHERE inventor_country IN ('CN', 'US', 'JP', 'UK') GROUP BY ict_category, filing_year""")
 
+REVEALED_TECHNOLOGICAL_ADVANTAGE_SQL = _with(
+    """
+SELECT s.inventor_country, s.filing_year, s.fractional_patents AS sector_patents,
+       a.fractional_patents AS all_patents,
+       CASE WHEN a.fractional_patents > 0 THEN
+         (s.fractional_patents / sum(s.fractional_patents) OVER (PARTITION BY s.filing_year))
+         / (a.fractional_patents / a.year_total) END AS rta
+FROM bio_counts s
+LEFT JOIN (SELECT *, sum(fractional_patents) OVER (PARTITION BY filing_year) AS year_total FROM all_counts) a
+  ON a.inventor_country = s.inventor_country AND a.filing_year = s.filing_year""",
+    extra=f"""
+all_selection AS (
+  SELECT w.publication_number, w.filing_date,
+         unnest(list_distinct(list_transform(w.inventor_harmonized, lambda x: x.country_code))) AS inventor_country
+  FROM wo w
+),
+all_keys AS (
+  SELECT DISTINCT ON (pct_nbr) pct_nbr, filing_date
+  FROM {_keyed('all_selection')}
+  WHERE pct_nbr IS NOT NULL AND length(pct_nbr) >= 10 AND filing_date IS NOT NULL
+  ORDER BY pct_nbr, publication_number, filing_date
+),
+all_counts AS (
+  SELECT c.ctry_code AS inventor_country, {_year_strict('k.filing_date')} AS filing_year,
+         sum(c.inv_share) AS fractional_patents
+  FROM clean c JOIN all_keys k USING (pct_nbr)
+  WHERE c.inv_share > 0 AND {_year_strict('k.filing_date')} IS NOT NULL
+  GROUP BY 1, 2
+)""",
+)
+
 TOP_COUNTRIES_PER_YEAR_SQL = _with("""
 SELECT filing_year, CAST(rank AS INTEGER) AS rank, inventor_country, fractional_patents FROM (
   SELECT *, row_number() OVER (PARTITION BY filing_year
