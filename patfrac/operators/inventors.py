@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patfrac.functions.text import DECIMAL_PATTERN, MISSING_TOKENS, null_if_missing, parse_decimal
+from patfrac.functions.text import MISSING_TOKENS, null_if_missing, parse_decimal
 
 INVENTOR_TEXT_COLUMNS = ("pct_nbr", "ctry_code", "inv_share")
 
@@ -111,7 +111,6 @@ def merge_inventor_sources(current: DataFrame, supplement: DataFrame) -> DataFra
 
 
 __all__ = [
-    "DECIMAL_PATTERN",
     "as_text_fields",
     "clean_inventors",
     "clean_typed_inventors",

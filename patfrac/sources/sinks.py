@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patfrac.functions.text import category_slug
-from patfrac.schemas import COUNT_COLUMNS, COUNTS, require_columns
+from patfrac.schemas import COUNT_COLUMNS, require_columns
 
 _CSV_WRITE = {
     "header": "true",
@@ -27,10 +27,17 @@ _CSV_WRITE = {
 }
 
 
-def stage_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet (overwriting ``path``) and return the staged table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def stage_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet (overwriting ``path``) and return the staged table, columns in order.
+
+    With ``partition_by`` the table is written in one folder per value; the
+    returned table keeps ``df``'s column order.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by: tuple[str, ...] = ()) -> None:
@@ -144,5 +151,3 @@ def write_json_record(spark: SparkSession, record: dict, path: str) -> None:
     finally:
         out.close()
 
-
-COUNTS_SCHEMA = COUNTS

@@ -160,8 +160,9 @@ def key_changes(versions: DataFrame) -> DataFrame:
 
 
 # Hash buckets of the key in the stored inventor contributions; a micro-batch
-# reads only the buckets holding the keys it changed.
-CONTRIBUTION_BUCKETS = 256
+# reads only the buckets holding the keys it changed.  Size it so a bucket
+# holds on the order of 100 MB of contributions.
+CONTRIBUTION_BUCKETS = 64
 
 
 def key_bucket(col: str = "pct_nbr", buckets: int = CONTRIBUTION_BUCKETS) -> Column:
