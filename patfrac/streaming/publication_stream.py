@@ -23,7 +23,8 @@ surviving row is then chosen as in the batch key table.  The stream:
    by batch.
 
 The micro-batch timestamp is recorded in the streaming checkpoint and reused
-when a batch is replayed, and outputs of batch ``n`` are written in overwrite
+when a batch is replayed (the design assumes these timestamps increase from
+batch to batch, which holds unless the driver's clock steps backwards), and outputs of batch ``n`` are written in overwrite
 mode to paths named by ``n`` and read only from batches before ``n``; so a
 replay after a restart rewrites identical outputs and the final result does
 not depend on batch boundaries.
