@@ -23,8 +23,8 @@ surviving row is then chosen as in the batch key table.  The stream:
    by batch.
 
 The micro-batch timestamp is recorded in the streaming checkpoint and reused
-when a batch is replayed (the design assumes these timestamps increase from
-batch to batch, which holds unless the driver's clock steps backwards), and outputs of batch ``n`` are written in overwrite
+when a batch is replayed (timestamps must increase from batch to batch; a
+batch that sees a clock step backwards fails instead of miscounting), and outputs of batch ``n`` are written in overwrite
 mode to paths named by ``n`` and read only from batches before ``n``; so a
 replay after a restart rewrites identical outputs and the final result does
 not depend on batch boundaries.
@@ -122,6 +122,24 @@ def _survivor(latest: str) -> Column:
     return F.array_min(rows)
 
 
+class BatchTimeError(RuntimeError):
+    """Micro-batch timestamps went backwards; the batch cannot be told from earlier ones."""
+
+
+def check_batch_time(versions: DataFrame, batch_id: int) -> None:
+    """Refuse a batch whose keys disagree on their newest batch time.
+
+    Every key in a batch's output received a version stamped with this batch's
+    time, which is its newest unless an earlier batch carries a later time,
+    i.e. the clock stepped backwards.  Such a batch would hide its changes, so
+    it fails instead of miscounting.
+    """
+    newest = F.array_max(F.transform("versions", lambda e: e["batch_time"]))
+    seen = versions.select(newest.alias("t")).distinct().limit(2).collect()
+    if len(seen) > 1:
+        raise BatchTimeError(f"batch {batch_id}: batch timestamps went backwards ({seen[0].t}, {seen[1].t})")
+
+
 def key_changes(versions: DataFrame) -> DataFrame:
     """Keys whose surviving row differs before and after the latest batch, with both rows.
 
@@ -251,7 +269,12 @@ class SectorStream:
 
     def on_batch(self, versions: DataFrame, batch_id: int) -> None:
         """Stage the batch's key changes (they double as the key change log), then merge counts."""
-        changes = stage_parquet(key_changes(versions), f"{self.key_log}/batch_id={batch_id}")
+        versions = versions.persist()
+        try:
+            check_batch_time(versions, batch_id)
+            changes = stage_parquet(key_changes(versions), f"{self.key_log}/batch_id={batch_id}")
+        finally:
+            versions.unpersist()
         contributions = touched_contributions(self.spark, self.contributions_path(), changes)
         previous = self.counts_table.read(before=batch_id)
         deltas = count_deltas(changes, contributions, self.categorized)
@@ -316,9 +339,11 @@ def run_sector_stream(
 
 
 __all__ = [
+    "BatchTimeError",
     "SectorStream",
     "StreamSector",
     "any_rule_sector",
+    "check_batch_time",
     "count_deltas",
     "inventor_contributions",
     "key_changes",

@@ -5,12 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from patfrac.functions.keys import pct_key
-from patfrac.streaming.publication_stream import count_deltas, key_changes, merge_counts
+from patfrac.streaming.publication_stream import (
+    BatchTimeError,
+    check_batch_time,
+    count_deltas,
+    key_changes,
+    merge_counts,
+)
 
 VERSIONS = (
     "pct_nbr string, versions array<struct<batch_time:timestamp, publication_number:string, "
@@ -99,3 +106,20 @@ def test_key_normalisation_matches_plain_python(spark, numbers):
     df = spark.createDataFrame([(n,) for n in numbers], "p string")
     got = [r[0] for r in df.select(pct_key(F.col("p"))).collect()]
     assert got == [_python_key(n) for n in numbers]
+
+
+def test_batch_time_guard(spark):
+    # Made-up batches: in the second, one key's newest entry is later than the batch's own time.
+    ok = spark.createDataFrame(
+        [("K1", [(T2, "WO-1-A1", 1, True, 1, None)]),
+         ("K2", [(T1, "WO-2-A1", 1, True, 1, None), (T2, "WO-2-A1", 2, True, 1, None)])],
+        VERSIONS,
+    )
+    check_batch_time(ok, 1)
+    bad = spark.createDataFrame(
+        [("K1", [(T1, "WO-1-A1", 1, True, 1, None)]),
+         ("K2", [(T2, "WO-2-A1", 1, True, 1, None), (T1, "WO-2-A1", 2, True, 1, None)])],
+        VERSIONS,
+    )
+    with pytest.raises(BatchTimeError):
+        check_batch_time(bad, 2)
