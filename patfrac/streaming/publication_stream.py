@@ -309,12 +309,17 @@ def run_sector_stream(
     categorized: bool = False,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> SectorStream:
     """Process publication files in ``landing_dir`` and keep the sector's keys and counts current.
 
     With ``available_now`` the stream processes what has arrived and stops (a
     restartable catch-up run); otherwise it keeps running and the caller
     manages the returned query through ``spark.streams``.
+
+    ``state_partitions`` sets the number of state-store partitions when the
+    checkpoint is new (it is then fixed by the checkpoint); size it to the
+    expected state, as adaptive execution does not resize streaming state.
     """
     stream = SectorStream(spark, out_root, categorized)
     if not path_exists(spark, f"{stream.contributions_path()}/_SUCCESS"):
@@ -330,7 +335,14 @@ def run_sector_stream(
         .outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
     )
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    finally:
+        spark.conf.set(key, before)
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
