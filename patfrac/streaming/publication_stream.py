@@ -255,13 +255,20 @@ def merge_counts(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
 
 
 class SectorStream:
-    """A running (or finished) sector stream and the tables it maintains."""
+    """A running (or finished) sector stream and the tables it maintains.
 
-    def __init__(self, spark: SparkSession, out_root: str, categorized: bool):
+    Every ``compact_every`` batches the current key table is written as a
+    snapshot for that batch, so reading the keys touches the latest snapshot
+    and the change-log partitions after it, not the whole history.
+    """
+
+    def __init__(self, spark: SparkSession, out_root: str, categorized: bool, compact_every: int = 20):
         self.spark = spark
         self.out_root = out_root.rstrip("/")
         self.categorized = categorized
+        self.compact_every = compact_every
         self.counts_table = VersionedTable(spark, f"{self.out_root}/counts")
+        self.key_snapshots = VersionedTable(spark, f"{self.out_root}/key_snapshots")
         self.key_log = f"{self.out_root}/key_log"
 
     def contributions_path(self) -> str:
@@ -279,6 +286,8 @@ class SectorStream:
         previous = self.counts_table.read(before=batch_id)
         deltas = count_deltas(changes, contributions, self.categorized)
         self.counts_table.write(merge_counts(previous, deltas), batch_id)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.key_snapshots.write(self.keys(upto=batch_id), batch_id)
 
     def counts(self) -> DataFrame:
         """The current counts (empty before the first batch)."""
@@ -288,14 +297,34 @@ class SectorStream:
             return self.spark.createDataFrame([], schema)
         return snap.select("category", "inventor_country", "filing_year", "fractional_patents")
 
-    def keys(self) -> DataFrame:
-        """The current key table: each key's row from the latest batch that changed it, if present."""
-        log = self.spark.read.parquet(self.key_log)
+    def keys(self, upto: int | None = None) -> DataFrame:
+        """The key table after batch ``upto`` (default: the latest batch).
+
+        Each key's row comes from the latest batch that changed it; keys whose
+        latest change removed them are absent.  Reading starts from the latest
+        snapshot at or before ``upto``.
+        """
+        snap_version = self.key_snapshots.latest_version(None if upto is None else upto + 1)
+        log = self.spark.read.parquet(self.key_log).select(
+            "batch_id",
+            "pct_nbr",
+            F.col("new_present").alias("present"),
+            F.col("new_filing_date").alias("filing_date"),
+            F.col("new_category").alias("category"),
+        )
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        if snap_version is not None:
+            snap = self.key_snapshots.read(snap_version).select(
+                F.lit(snap_version).alias("batch_id"), "pct_nbr", F.lit(True).alias("present"),
+                "filing_date", "category",
+            )
+            log = snap.unionByName(log.where(F.col("batch_id") > snap_version))
         latest = log.groupBy("pct_nbr").agg(
-            F.max(F.struct("batch_id", "new_present", "new_filing_date", "new_category")).alias("_l")
+            F.max(F.struct("batch_id", "present", "filing_date", "category")).alias("_l")
         )
-        return latest.where("_l.new_present").select(
-            "pct_nbr", F.col("_l.new_filing_date").alias("filing_date"), F.col("_l.new_category").alias("category")
+        return latest.where("_l.present").select(
+            "pct_nbr", F.col("_l.filing_date").alias("filing_date"), F.col("_l.category").alias("category")
         )
 
 
@@ -310,6 +339,7 @@ def run_sector_stream(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     state_partitions: int | None = None,
+    compact_every: int = 20,
 ) -> SectorStream:
     """Process publication files in ``landing_dir`` and keep the sector's keys and counts current.
 
@@ -320,8 +350,9 @@ def run_sector_stream(
     ``state_partitions`` sets the number of state-store partitions when the
     checkpoint is new (it is then fixed by the checkpoint); size it to the
     expected state, as adaptive execution does not resize streaming state.
+    ``compact_every`` is the number of batches between key-table snapshots.
     """
-    stream = SectorStream(spark, out_root, categorized)
+    stream = SectorStream(spark, out_root, categorized, compact_every)
     if not path_exists(spark, f"{stream.contributions_path()}/_SUCCESS"):
         write_contributions(inventor_contributions(inventor_records), stream.contributions_path())
     records = (
