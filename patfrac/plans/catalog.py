@@ -204,6 +204,12 @@ def inventor_line_rejects(spark, tables_dir):
     return delimited.inventor_line_rejects(delimited.classify_inventor_lines(lines))
 
 
+def _supplement_rows(ctx: _Ctx) -> DataFrame:
+    return I.supplement_inventor_rows(
+        delimited.inventor_file_rows(delimited.classify_inventor_lines(ctx.t.inventor_lines))
+    )
+
+
 def inventor_source_merge(spark, tables_dir):
     """Upsert the typed supplement rows into the main inventor table, by application.
 
@@ -213,29 +219,24 @@ def inventor_source_merge(spark, tables_dir):
     ctx = _Ctx(spark, tables_dir)
     out = new_run_dir(spark, "inventor_source_merge")
     main = stage_parquet(I.main_inventor_rows(ctx.t.inventor_records), f"{out}/v0")
-    supplement = stage_parquet(
-        I.supplement_inventor_rows(
-            delimited.inventor_file_rows(delimited.classify_inventor_lines(ctx.t.inventor_lines))
-        ),
-        f"{out}/supplement",
-    )
+    supplement = stage_parquet(_supplement_rows(ctx), f"{out}/supplement")
     return stage_parquet(I.merge_inventor_sources(main, supplement), f"{out}/v1")
 
 
 def merged_inventor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Main inventor records with the delivered files merged in (supplements replace by application)."""
+    """Main inventor records with the delivered files merged in (supplements replace by application).
+
+    The parsed supplement is staged once, since the merge reads it twice.
+    """
     ctx = _Ctx(spark, tables_dir)
-    supplement = I.supplement_inventor_rows(
-        delimited.inventor_file_rows(delimited.classify_inventor_lines(ctx.t.inventor_lines))
-    )
+    supplement = stage_parquet(_supplement_rows(ctx), f"{new_run_dir(spark, 'merged_inventors')}/supplement")
     return I.merge_inventor_sources(I.main_inventor_rows(ctx.t.inventor_records), supplement)
 
 
 def merged_source_biotech_counts(spark, tables_dir):
     """Biotech counts over the inventor table after the delivered files are merged in."""
     ctx = _Ctx(spark, tables_dir)
-    merged = merged_inventor_table(spark, tables_dir)
-    clean = I.clean_typed_inventors(merged)
+    clean = I.clean_typed_inventors(merged_inventor_table(spark, tables_dir))
     return C.fractional_counts(C.matched_rows(clean, ctx.biotech_keys()))
 
 
