@@ -39,12 +39,18 @@ def upsert_latest(current: DataFrame, batch: DataFrame, key: str = "publication_
 
 
 def version_changes(pubs: DataFrame) -> DataFrame:
-    """Publication numbers delivered with different content, and what changed."""
-    distinct_rows = pubs.dropDuplicates()
+    """Publication numbers delivered with different content, and what changed.
+
+    Rows equal in publication number and ``ingested_at`` are copies of one
+    record, so the distinct versions of a number are its distinct arrival
+    times, and copies never add a distinct date or IPC list.  One aggregate
+    over four narrow columns therefore replaces a whole-row dedupe: titles and
+    abstracts are never shuffled.  A null date or list counts as a value.
+    """
     return (
-        distinct_rows.groupBy("publication_number")
+        pubs.groupBy("publication_number")
         .agg(
-            F.count(F.lit(1)).alias("n_versions"),
+            F.count_distinct("ingested_at").alias("n_versions"),
             (F.count_distinct(F.struct("filing_date")) > 1).alias("filing_date_changed"),
             (F.count_distinct(F.struct("ipc")) > 1).alias("ipc_changed"),
             F.min("ingested_at").alias("first_ingested_at"),
