@@ -539,6 +539,11 @@ def arrival_lateness(spark, tables_dir):
 
 
 def biotech_counts_current(spark, tables_dir):
+    """Biotech counts over the latest version of each publication number.
+
+    Only the columns the selection reads are carried into the version choice
+    (versions tied on arrival time are copies), so text columns never shuffle.
+    """
     ctx = _Ctx(spark, tables_dir)
-    current = V.latest_versions(ctx.pubs)
+    current = V.latest_versions(ctx.pubs.select(*S.WO_COLUMNS, "country_code"))
     return C.fractional_counts(ctx.biotech_matched(current))
