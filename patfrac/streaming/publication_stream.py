@@ -34,7 +34,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patfrac.functions.keys import pct_key, valid_key
@@ -126,6 +126,10 @@ class BatchTimeError(RuntimeError):
     """Micro-batch timestamps went backwards; the batch cannot be told from earlier ones."""
 
 
+def _newest_batch_time() -> Column:
+    return F.array_max(F.transform("versions", lambda e: e["batch_time"]))
+
+
 def check_batch_time(versions: DataFrame, batch_id: int) -> None:
     """Refuse a batch whose keys disagree on their newest batch time.
 
@@ -134,10 +138,13 @@ def check_batch_time(versions: DataFrame, batch_id: int) -> None:
     i.e. the clock stepped backwards.  Such a batch would hide its changes, so
     it fails instead of miscounting.
     """
-    newest = F.array_max(F.transform("versions", lambda e: e["batch_time"]))
-    seen = versions.select(newest.alias("t")).distinct().limit(2).collect()
-    if len(seen) > 1:
-        raise BatchTimeError(f"batch {batch_id}: batch timestamps went backwards ({seen[0].t}, {seen[1].t})")
+    bounds = versions.agg(F.min(_newest_batch_time()).alias("lo"), F.max(_newest_batch_time()).alias("hi")).first()
+    _raise_if_mixed(bounds.lo, bounds.hi, batch_id)
+
+
+def _raise_if_mixed(lo, hi, batch_id: int) -> None:
+    if lo != hi:
+        raise BatchTimeError(f"batch {batch_id}: batch timestamps went backwards ({lo}, {hi})")
 
 
 def key_changes(versions: DataFrame) -> DataFrame:
@@ -276,12 +283,13 @@ class SectorStream:
 
     def on_batch(self, versions: DataFrame, batch_id: int) -> None:
         """Stage the batch's key changes (they double as the key change log), then merge counts."""
-        versions = versions.persist()
-        try:
-            check_batch_time(versions, batch_id)
-            changes = stage_parquet(key_changes(versions), f"{self.key_log}/batch_id={batch_id}")
-        finally:
-            versions.unpersist()
+        # The batch-time check is observed while the changes are staged (one pass).
+        seen = Observation(f"batch_time_{batch_id}")
+        observed = versions.observe(
+            seen, F.min(_newest_batch_time()).alias("lo"), F.max(_newest_batch_time()).alias("hi")
+        )
+        changes = stage_parquet(key_changes(observed), f"{self.key_log}/batch_id={batch_id}")
+        _raise_if_mixed(seen.get.get("lo"), seen.get.get("hi"), batch_id)
         contributions = touched_contributions(self.spark, self.contributions_path(), changes)
         previous = self.counts_table.read(before=batch_id)
         deltas = count_deltas(changes, contributions, self.categorized)
