@@ -1,0 +1 @@
+"""DataFrame operators: selection, keys, inventor rows, counts, reports, diagnostics, versions."""

@@ -1,0 +1 @@
+"""Inputs and outputs: table folders, delimited inventor files, user SQL, staged and delivered outputs."""
