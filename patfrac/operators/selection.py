@@ -42,12 +42,13 @@ def wo_publications(pubs: DataFrame, office: str = PCT_OFFICE) -> DataFrame:
     return filter_office(pubs, office).select(*WO_COLUMNS)
 
 
-def ipc_codes(pubs: DataFrame | None = None):
+def ipc_codes() -> F.Column:
     """The array of IPC code strings of a publication (nested-field projection)."""
     return F.col("ipc.code")
 
 
-def inventor_countries(pubs: DataFrame | None = None):
+def inventor_countries() -> F.Column:
+    """The array of inventor country codes of a publication (nested-field projection)."""
     return F.col("inventor_harmonized.country_code")
 
 
