@@ -144,3 +144,12 @@ def test_hot_keys_are_salted_without_changing_rows(spark, tables):
     a, b = diff_multisets([tuple(r) for r in plain.collect()], [tuple(r) for r in salted.collect()])
     assert not a and not b
     assert "_salt" in _plan(salted)
+
+
+def test_inventor_scan_reads_only_needed_columns(spark, tables):
+    plan = _plan(catalog.biotech_matched_rows(spark, tables))
+    schemas = [line for line in plan.splitlines() if "inventor_records" in line and "ReadSchema" in line]
+    assert schemas, "the inventor table is scanned"
+    for line in schemas:
+        read = line.split("ReadSchema: ", 1)[1]
+        assert "reg_code" not in read and "reg_share" not in read and "appln_id" not in read, read
