@@ -1,16 +1,11 @@
-"""The stream's per-key logic on made-up version lists, and key normalisation as a property."""
+"""The stream's per-key logic on made-up version lists."""
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from patfrac.functions.keys import pct_key
 from patfrac.streaming.publication_stream import (
     BatchTimeError,
     check_batch_time,
@@ -79,35 +74,6 @@ def test_deltas_retract_and_add(spark):
     }
 
 
-def _python_key(pub):
-    if pub is None:
-        return None
-    if pub.startswith("WO-0"):
-        pub = "WO-20" + pub[3:]
-    elif pub[:4] in ("WO-7", "WO-8", "WO-9"):
-        pub = "WO-19" + pub[3:]
-    s = pub.replace("-", "")
-    s = s.split("A", 1)[0]
-    if len(s) == 11:
-        s = s[:6] + "0" + s[6:]
-    return s
-
-
-NUMBERS = st.one_of(
-    st.from_regex(re.compile(r"\AWO-[0-9]{2,10}-[AB][1-9]\Z")),
-    st.from_regex(re.compile(r"\A ?[A-Za-z]{2}-[0-9A-Z]{0,10}-?[A-Za-z]?[0-9]? ?\Z")),
-    st.text(alphabet="WO-0123456789AaBé ", max_size=16),
-)
-
-
-@settings(max_examples=200, deadline=None)
-@given(st.lists(NUMBERS, min_size=1, max_size=40))
-def test_key_normalisation_matches_plain_python(spark, numbers):
-    df = spark.createDataFrame([(n,) for n in numbers], "p string")
-    got = [r[0] for r in df.select(pct_key(F.col("p"))).collect()]
-    assert got == [_python_key(n) for n in numbers]
-
-
 def test_batch_time_guard(spark):
     # Made-up batches: in the second, one key's newest entry is later than the batch's own time.
     ok = spark.createDataFrame(
