@@ -22,10 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the rules of one sector; the rule table is configuration,
-# and a table beyond this size is refused rather than compiled.
-MAX_RULES = 2_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -52,7 +48,7 @@ class RuleSet:
 
     @classmethod
     def from_table(cls, rules_df: DataFrame, sector: str) -> RuleSet:
-        """Collect the rules of ``sector`` from a rules table, refusing oversized tables."""
+        """Collect the rules of ``sector`` from a rules table."""
         rows = (
             rules_df.where(F.col("sector") == sector)
             .select(
@@ -64,11 +60,8 @@ class RuleSet:
                 "group_no",
                 "group_name",
             )
-            .limit(MAX_RULES + 1)
             .collect()
         )
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"sector {sector!r} has more than {MAX_RULES} rules")
         if not rows:
             raise ValueError(f"no rules for sector {sector!r}")
         return cls([Rule(**r.asDict()) for r in rows])

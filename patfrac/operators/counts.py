@@ -8,10 +8,10 @@ four-digit filing year enter the sums.
 
 The link is one equi-join of the clean inventor rows with the (unique) key
 table.  The inventor side is skewed (one consortium application may hold a
-large share of all rows): hot keys are found with a partial aggregate and
-their rows salted across several tasks (``matched_rows``), and every
-aggregate below combines partially inside each task before its shuffle, so no
-single task sees all raw rows of a hot key.
+large share of all rows), so inventor rows are aggregated inside each task
+before they are shuffled: to share sums where only counts are wanted
+(``summed_shares``), to distinct rows with their number otherwise
+(``matched_rows``).
 """
 
 from __future__ import annotations
@@ -28,61 +28,30 @@ from patfrac.functions.text import filing_year
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketches (relative rank error 1/accuracy).
 QUANTILE_ACCURACY = 10_000
-# A key with more inventor rows than this is joined by several tasks.
-HOT_KEY_ROWS = 100_000
-# Number of tasks a hot key's rows are spread over.
-SALT_BUCKETS = 64
 
 
-def hot_keys(clean: DataFrame, threshold: int = HOT_KEY_ROWS) -> DataFrame:
-    """Keys holding more than ``threshold`` inventor rows.
+def matched_rows(clean: DataFrame, keys: DataFrame, carry: Sequence[str] = ("filing_date",)) -> DataFrame:
+    """Clean inventor rows whose key was selected, carrying the key's attributes.
 
-    The count combines partially inside each task (a hot key costs one row per
-    task on the wire), and the result has at most ``rows / threshold`` keys,
-    which bounds any broadcast of it.
+    Repeated rows stay repeated; rows with null or non-positive shares stay.
+    Equal rows cross the join as one row with their number.
     """
-    return (
-        clean.groupBy("pct_nbr")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > threshold)
-        .select("pct_nbr", F.lit(True).alias("_hot"))
-    )
+    cols = [c for c in carry if c in keys.columns]
+    counted = clean.groupBy("pct_nbr", "ctry_code", "inv_share").agg(F.count(F.lit(1)).alias("_n"))
+    joined = counted.join(keys.select("pct_nbr", *cols), "pct_nbr")
+    copies = F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")
+    return joined.select("pct_nbr", "ctry_code", "inv_share", *cols, copies).drop("_copy")
 
 
-def matched_rows(
-    clean: DataFrame,
-    keys: DataFrame,
-    carry: Sequence[str] = ("filing_date",),
-    hot_threshold: int = HOT_KEY_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
-) -> DataFrame:
-    """Clean inventor rows whose key was selected, carrying the key's attributes.
+def summed_shares(clean: DataFrame) -> DataFrame:
+    """Positive shares summed per key and country; counts of these equal counts of the single rows."""
+    return clean.where(F.col("inv_share") > 0).groupBy("pct_nbr", "ctry_code").agg(F.sum("inv_share").alias("inv_share"))
 
-    Repeated rows stay repeated; rows with null or non-positive shares stay.
 
-    The join is an equi-join on ``(pct_nbr, salt)``.  Rows of ordinary keys
-    have salt 0; rows of hot keys (see ``hot_keys``) get a salt spread by a
-    hash over the row, and the key rows of hot keys are replicated once per
-    salt value, so a key holding a large share of all inventor rows is joined
-    by up to ``salt_buckets`` tasks instead of one.  Every row still meets
-    exactly one copy of its key, so results are unchanged.
-    """
+def matched_shares(clean: DataFrame, keys: DataFrame, carry: Sequence[str] = ("filing_date",)) -> DataFrame:
+    """Share sums of selected keys, for the counts below."""
     cols = [c for c in carry if c in keys.columns]
-    hot = F.broadcast(hot_keys(clean, hot_threshold))
-    row_salt = F.pmod(
-        F.xxhash64("ctry_code", "inv_share", F.monotonically_increasing_id()), F.lit(salt_buckets)
-    ).cast("int")
-    rows = clean.join(hot, "pct_nbr", "left").select(
-        "pct_nbr",
-        "ctry_code",
-        "inv_share",
-        F.when(F.col("_hot"), row_salt).otherwise(F.lit(0)).alias("_salt"),
-    )
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    replicas = keys.select("pct_nbr", *cols).join(hot, "pct_nbr", "left").select(
-        "pct_nbr", *cols, F.explode(salts).alias("_salt")
-    )
-    return rows.join(replicas, ["pct_nbr", "_salt"], "inner").select("pct_nbr", "ctry_code", "inv_share", *cols)
+    return summed_shares(clean).join(keys.select("pct_nbr", *cols), "pct_nbr")
 
 
 def keep_selected(clean: DataFrame, keys: DataFrame) -> DataFrame:
@@ -152,9 +121,9 @@ def category_counts(
 
 
 def order_counts(counts: DataFrame) -> DataFrame:
-    """Report order: year ascending, larger count first, then country."""
+    """Report order: year ascending, larger count first (to 9 decimal places), then country."""
     return counts.orderBy(
-        F.col("filing_year").asc(), F.col("fractional_patents").desc(), F.col("inventor_country").asc()
+        F.col("filing_year").asc(), F.round("fractional_patents", 9).desc(), F.col("inventor_country").asc()
     )
 
 

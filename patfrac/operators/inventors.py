@@ -68,11 +68,6 @@ def repeated_inventor_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def inventor_keys(clean: DataFrame) -> DataFrame:
-    """Distinct keys of clean inventor rows (partially aggregated per task)."""
-    return clean.select("pct_nbr").distinct()
-
-
 def inventor_orphan_keys(clean: DataFrame, publication_keys: DataFrame) -> DataFrame:
     """Inventor keys that no valid publication key produces, with their row counts."""
     per_key = clean.groupBy("pct_nbr").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -114,7 +109,6 @@ __all__ = [
     "as_text_fields",
     "clean_inventors",
     "clean_typed_inventors",
-    "inventor_keys",
     "inventor_orphan_keys",
     "inventor_rows_rejected",
     "main_inventor_rows",

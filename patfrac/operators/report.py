@@ -4,7 +4,7 @@ Counts are small (country x year cells), but the operators still avoid
 driver-side loops and cross joins: country groups become conditional sums in a
 single grouped aggregate, and wide rows are unpivoted with ``explode`` of a
 literal array.  The country-group table is configuration and is collected to
-the driver once, under a hard size bound, to build those expressions.
+the driver once to build those expressions.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from patfrac.operators.counts import year_window
 
 REST_OF_WORLD = "Rest of World"
-# Upper bounds for configuration and pivot lists collected to the driver.
-MAX_GROUP_MEMBERS = 10_000
-MAX_PIVOT_VALUES = 10_000
 
 
 @dataclass(frozen=True)
@@ -31,14 +28,8 @@ class CountryGroup:
 
 
 def load_country_groups(groups_df: DataFrame) -> list[CountryGroup]:
-    """Collect the country-group table (bounded) into ordered groups."""
-    rows = (
-        groups_df.select("country_code", "group_name", "group_order")
-        .limit(MAX_GROUP_MEMBERS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_GROUP_MEMBERS:
-        raise ValueError(f"country group table exceeds {MAX_GROUP_MEMBERS} rows")
+    """Collect the country-group table into ordered groups."""
+    rows = groups_df.select("country_code", "group_name", "group_order").collect()
     groups: dict[str, tuple[int, list[str]]] = {}
     for r in rows:
         order, members = groups.setdefault(r.group_name, (r.group_order, []))
@@ -93,18 +84,6 @@ def group_series(
     )
 
 
-def group_shares(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each series row over the sum of its year's values (0 when that sum is 0)."""
-    w = Window.partitionBy(*by, "filing_year")
-    total = F.sum("fractional_patents").over(w)
-    return series.select(
-        *by,
-        "filing_year",
-        "country_group",
-        F.when(total == 0, F.lit(0.0)).otherwise(F.col("fractional_patents") / total).alias("share"),
-    )
-
-
 class EmptyCountsError(ValueError):
     """A ranking was requested over no count rows."""
 
@@ -134,7 +113,7 @@ def country_ranking(counts: DataFrame, recent_start: int = 2010) -> DataFrame:
             F.lit(bounds.lo).cast("int").alias("first_year"),
             F.lit(bounds.hi).cast("int").alias("last_year"),
         )
-        .orderBy(F.col("fractional_all").desc(), F.col("country").asc())
+        .orderBy(_rounded(F.col("fractional_all")).desc(), F.col("country").asc())
     )
 
 
@@ -143,30 +122,25 @@ def ranking_column_names(first_year: int, last_year: int, recent_start: int) ->
     return f"fractional_{first_year}_{last_year}", f"fractional_{recent_start}_{last_year}"
 
 
-def _distinct_values(df: DataFrame, col: str, limit: int = MAX_PIVOT_VALUES) -> list:
-    rows = df.select(col).distinct().orderBy(col).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct values of {col}")
-    return [r[0] for r in rows]
-
-
 def country_year_matrix(counts: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
     """Full year x country grid: each present year times each present country, 0 when absent.
 
-    The grid is the feature, so its size is years x countries.  The country list
-    is collected (bounded by ``MAX_PIVOT_VALUES``) and exploded onto the distinct
-    years; the summed cells are then left-joined onto the grid.  Case-variant
-    codes such as ``US`` and ``us`` stay distinct.
+    The grid is the feature, so its size is years x countries.  The years, which
+    have four digits, are collected and exploded onto the distinct countries;
+    the summed cells are then left-joined onto the grid.  ``countries`` limits
+    the grid to these.  Case-variant codes such as ``US`` and ``us`` stay distinct.
     """
-    if countries is None:
-        countries = _distinct_values(counts, "inventor_country")
+    if countries is not None:
+        counts = counts.where(F.col("inventor_country").isin(*countries))
     cells = counts.groupBy("filing_year", "inventor_country").agg(
         F.sum("fractional_patents").alias("fractional_patents")
     )
-    if not countries:
-        return cells.select("filing_year", "inventor_country", "fractional_patents")
-    grid = counts.select("filing_year").distinct().select(
-        "filing_year", F.explode(F.array(*[F.lit(c) for c in countries])).alias("inventor_country")
+    years = [r.filing_year for r in counts.select("filing_year").distinct().collect()]
+    if not years:
+        return cells
+    year_type = counts.schema["filing_year"].dataType
+    grid = counts.select("inventor_country").distinct().select(
+        F.explode(F.array(*[F.lit(y).cast(year_type) for y in years])).alias("filing_year"), "inventor_country"
     )
     return grid.join(cells, ["filing_year", "inventor_country"], "left").select(
         "filing_year", "inventor_country", F.coalesce(F.col("fractional_patents"), F.lit(0.0)).alias("fractional_patents")
@@ -238,7 +212,7 @@ def category_ranking(category_counts: DataFrame, recent_start: int = 2010, categ
         F.sum(v).alias("fractional_all"),
         F.coalesce(F.sum(F.when(F.col("filing_year") >= recent_start, v)), F.lit(0.0)).alias("fractional_recent"),
     )
-    w = Window.partitionBy(category_col).orderBy(F.col("fractional_all").desc(), F.col("country").asc())
+    w = Window.partitionBy(category_col).orderBy(_rounded(F.col("fractional_all")).desc(), F.col("country").asc())
     return agg.withColumn("rank", F.row_number().over(w).cast("int"))
 
 

@@ -74,11 +74,15 @@ class _Ctx:
         return C.matched_rows(self.clean_inventors(), self.ict_keys(pubs), ("filing_date", ICT_CATEGORY))
 
     def biotech_counts(self) -> DataFrame:
-        return C.fractional_counts(self.biotech_matched())
+        return self.counts_of(self.biotech_keys())
+
+    def counts_of(self, keys: DataFrame) -> DataFrame:
+        return C.fractional_counts(C.matched_shares(self.clean_inventors(), keys))
 
     def ict_category_counts(self) -> DataFrame:
         """Overall (category null) and per-category ICT counts."""
-        return C.category_counts(self.ict_matched(), ICT_CATEGORY)
+        keys = self.ict_keys()
+        return C.category_counts(C.matched_shares(self.clean_inventors(), keys, ("filing_date", ICT_CATEGORY)), ICT_CATEGORY)
 
     def inputs(self) -> dict:
         names = ("publications", "inventor_records", "ipc_rules")
@@ -237,7 +241,7 @@ def merged_source_biotech_counts(spark, tables_dir):
     """Biotech counts over the inventor table after the delivered files are merged in."""
     ctx = _Ctx(spark, tables_dir)
     clean = I.clean_typed_inventors(merged_inventor_table(spark, tables_dir))
-    return C.fractional_counts(C.matched_rows(clean, ctx.biotech_keys()))
+    return C.fractional_counts(C.matched_shares(clean, ctx.biotech_keys()))
 
 
 # -- linking and counting -----------------------------------------------------
@@ -379,7 +383,7 @@ def revealed_technological_advantage(spark, tables_dir):
     """Biotech specialisation of each inventor country per filing year, against all PCT patents."""
     ctx = _Ctx(spark, tables_dir)
     all_keys = K.build_keys(S.select_all_pct(ctx.pubs))
-    all_counts = C.fractional_counts(C.matched_rows(ctx.clean_inventors(), all_keys))
+    all_counts = ctx.counts_of(all_keys)
     return R.specialisation_index(ctx.biotech_counts(), all_counts)
 
 
@@ -435,7 +439,7 @@ def ict_sector_report(spark, tables_dir):
 def key_match_flags(spark, tables_dir):
     ctx = _Ctx(spark, tables_dir)
     keys = ctx.biotech_keys()
-    return D.key_match_flags(keys, C.matched_rows(ctx.clean_inventors(), keys))
+    return D.key_match_flags(keys, ctx.clean_inventors())
 
 
 def match_coverage(spark, tables_dir):
@@ -453,7 +457,7 @@ def match_coverage_report(spark, tables_dir):
 def ict_match_coverage(spark, tables_dir):
     ctx = _Ctx(spark, tables_dir)
     keys = ctx.ict_keys()
-    flags = D.key_match_flags(keys, C.matched_rows(ctx.clean_inventors(), keys), carry=("filing_date", ICT_CATEGORY))
+    flags = D.key_match_flags(keys, ctx.clean_inventors(), carry=("filing_date", ICT_CATEGORY))
     return D.match_coverage(flags, by=(ICT_CATEGORY,))
 
 
@@ -546,4 +550,4 @@ def biotech_counts_current(spark, tables_dir):
     """
     ctx = _Ctx(spark, tables_dir)
     current = V.latest_versions(ctx.pubs.select(*S.WO_COLUMNS, "country_code"))
-    return C.fractional_counts(ctx.biotech_matched(current))
+    return ctx.counts_of(ctx.biotech_keys(current))

@@ -31,13 +31,13 @@ def stage_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     """Write ``df`` as Parquet (overwriting ``path``) and return the staged table, columns in order.
 
     With ``partition_by`` the table is written in one folder per value; the
-    returned table keeps ``df``'s column order.
+    returned table keeps ``df``'s column order and types.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by: tuple[str, ...] = ()) -> None:

@@ -121,7 +121,6 @@ def test_team_size_quantile_ranks(spark, tables):
         by_year.setdefault(r.filing_year, []).append(r["count"])
     got = {r.filing_year: r for r in catalog.approx_team_size_quantiles(spark, tables).collect()}
     assert set(got) == set(by_year)
-    assert matched.count() >= 0
     for year, values in by_year.items():
         values.sort()
         n = len(values)
@@ -132,18 +131,35 @@ def test_team_size_quantile_ranks(spark, tables):
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (year, q, v)
 
 
-def test_hot_keys_are_salted_without_changing_rows(spark, tables):
+def test_link_keeps_repeated_rows_and_sums_keep_counts(spark, tables):
     from patfrac.operators import counts as C
 
     ctx = catalog._Ctx(spark, tables)
     keys, clean = ctx.biotech_keys(), ctx.clean_inventors()
-    hot = C.hot_keys(clean, threshold=50).collect()
-    assert hot, "the tables hold a key with many inventor rows"
-    plain = C.matched_rows(clean, keys, hot_threshold=10**12)
-    salted = C.matched_rows(clean, keys, hot_threshold=50, salt_buckets=8)
-    a, b = diff_multisets([tuple(r) for r in plain.collect()], [tuple(r) for r in salted.collect()])
+    plain = clean.join(keys.select("pct_nbr", "filing_date"), "pct_nbr").select("pct_nbr", "ctry_code", "inv_share", "filing_date")
+    a, b = diff_multisets([tuple(r) for r in plain.collect()], [tuple(r) for r in C.matched_rows(clean, keys).collect()])
     assert not a and not b
-    assert "_salt" in _plan(salted)
+    rounded = lambda df: {(r.inventor_country, r.filing_year): round(r.fractional_patents, 9) for r in df.collect()}
+    assert rounded(C.fractional_counts(plain)) == rounded(ctx.biotech_counts())
+
+
+def test_near_ties_are_ordered_by_country(spark):
+    """Sums that differ only by floating-point rounding count as equal."""
+    from patfrac.operators import counts as C
+    from patfrac.operators import report as R
+
+    counts = spark.createDataFrame([("KR", 1990, 0.1 + 0.2 + 0.7), ("GB", 1990, 0.7 + 0.2 + 0.1), ("US", 1990, 2.0)],
+                                   "inventor_country string, filing_year int, fractional_patents double")
+    assert [r.inventor_country for r in C.order_counts(counts).collect()] == ["US", "GB", "KR"]
+    assert [r.country for r in R.country_ranking(counts).collect()] == ["US", "GB", "KR"]
+
+
+def test_matrix_takes_any_number_of_countries(spark):
+    from patfrac.operators import report as R
+
+    counts = spark.range(10_050).selectExpr("concat('C', id) inventor_country", "cast(1990 + id % 2 as int) filing_year", "1D fractional_patents")
+    grid = R.country_year_matrix(counts)
+    assert grid.count() == 20_100 and grid.agg(F.sum("fractional_patents")).first()[0] == 10_050
 
 
 def test_inventor_scan_reads_only_needed_columns(spark, tables):

@@ -1,9 +1,10 @@
-"""Key normalisation and share parsing against plain-Python readings of the same rules."""
+"""Join keys of generated and known publication numbers, and share parsing against plain Python."""
 
 from __future__ import annotations
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,33 +13,37 @@ from patfrac.functions.keys import pct_key
 from patfrac.functions.text import parse_decimal
 
 
-def _python_key(pub):
-    if pub is None:
-        return None
-    if pub.startswith("WO-0"):
-        pub = "WO-20" + pub[3:]
-    elif pub[:4] in ("WO-7", "WO-8", "WO-9"):
-        pub = "WO-19" + pub[3:]
-    s = pub.replace("-", "")
-    s = s.split("A", 1)[0]
-    if len(s) == 11:
-        s = s[:6] + "0" + s[6:]
-    return s
-
-
-NUMBERS = st.one_of(
-    st.from_regex(re.compile(r"\AWO-[0-9]{2,10}-[AB][1-9]\Z")),
-    st.from_regex(re.compile(r"\A ?[A-Za-z]{2}-[0-9A-Z]{0,10}-?[A-Za-z]?[0-9]? ?\Z")),
-    st.text(alphabet="WO-0123456789AaBé ", max_size=16),
+# Year as written, serial as written, and the key that the inventor file uses.
+YEARS = st.one_of(
+    st.integers(1978, 1999).map(lambda y: (f"{y % 100:02}", y)),
+    st.integers(2000, 2003).map(lambda y: (f"{y % 100:02}", y)),
+    st.integers(2004, 2024).map(lambda y: (str(y), y)),
 )
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(NUMBERS, min_size=1, max_size=40))
-def test_key_normalisation_matches_plain_python(spark, numbers):
-    df = spark.createDataFrame([(n,) for n in numbers], "p string")
-    got = [r[0] for r in df.select(pct_key(F.col("p"))).collect()]
-    assert got == [_python_key(n) for n in numbers]
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.tuples(YEARS, st.integers(0, 99_999), st.sampled_from(["A1", "A2", "A3", "A8"])), min_size=1, max_size=40))
+def test_keys_have_a_full_year_and_a_six_digit_serial(spark, parts):
+    rows = [(f"WO-{written}{serial:0{5 if year < 2002 else 6}}-{kind}", f"WO{year}{serial:06}") for (written, year), serial, kind in parts]
+    df = spark.createDataFrame(rows, "number string, expected string")
+    assert df.where(pct_key(F.col("number")) != F.col("expected")).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("number", "key"),
+    [
+        ("WO-9912345-A1", "WO1999012345"),
+        ("WO-02012345-A2", "WO2002012345"),
+        ("WO-2016009999-A1", "WO2016009999"),
+        (" WO-2016009999-A1", " WO2016009999"),
+        ("EP-12345678-B1", "EP12345678B1"),
+        ("WO-123-A1", "WO123"),
+        (None, None),
+    ],
+)
+def test_keys_of_known_numbers(spark, number, key):
+    df = spark.createDataFrame([(number,)], "number string")
+    assert df.select(pct_key(F.col("number"))).first()[0] == key
 
 
 _DECIMAL_TEXT = re.compile(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")

@@ -61,15 +61,3 @@ def test_exclusion_falls_through_to_later_rule(spark):
     )
     df = spark.createDataFrame([("X1",), ("X9",), ("Y",)], "c string")
     assert [r[0] for r in df.select(rules.first_group(F.col("c"))).collect()] == [1, 2, None]
-
-
-def test_rule_table_size_is_bounded(spark):
-    from patfrac.functions import rules as rules_mod
-
-    big = spark.range(rules_mod.MAX_RULES + 5).select(
-        F.col("id").alias("rule_id"), F.lit("s").alias("sector"), F.lit(1).alias("precedence"),
-        F.lit("^A").alias("include_pattern"), F.lit(None).cast("string").alias("exclude_pattern"),
-        F.lit(None).cast("int").alias("group_no"), F.lit(None).cast("string").alias("group_name"),
-    )
-    with pytest.raises(ValueError):
-        RuleSet.from_table(big, "s")
