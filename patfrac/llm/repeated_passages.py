@@ -21,23 +21,24 @@ from pyspark.sql import functions as F
 
 from patfrac.llm.shingles import mixed
 from patfrac.llm.suffix_array import common_prefixes, suffix_array
+from patfrac.session import new_run_dir
 
 LENGTH = 100
-GRAM = 40
+GRAM = 24
 SIDE = (LENGTH - GRAM) // 2  # a window reaches at least this far beyond one side of its anchor
 _PLACE_BITS = np.uint64(20)
 _SLICE = 1 << 19
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the ``GRAM`` = 32 + 8 bytes from each position."""
+    """Hash of the ``GRAM`` = 16 + 8 bytes from each position."""
     value, factor, eight = data.astype(np.uint64) + np.uint64(1), 0x9E3779B97F4A7C15, None
-    for width in (1, 2, 4, 8, 16):
+    for width in (1, 2, 4, 8):
         if width == 8:
             eight = value
         value = value[:-width] * np.uint64(factor) + value[width:]
         factor = factor * factor % (1 << 64)
-    return mixed(value[:-8] * np.uint64(0xD1342543DE82EF95) + eight[32:])
+    return mixed(value[:-8] * np.uint64(0xD1342543DE82EF95) + eight[16:])
 
 
 def passages(data: bytes) -> list[tuple[int, int, int, int]]:
@@ -47,9 +48,9 @@ def passages(data: bytes) -> list[tuple[int, int, int, int]]:
         part = np.frombuffer(data, np.uint8)[offset : offset + _SLICE + LENGTH - 1]
         grams = _gram_hashes(part)
         least = (grams >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
-        for width in (1, 2, 4, 8, 16):
+        for width in (1, 2, 4, 8, 16, 32):
             least = np.minimum(least[:-width], least[width:])
-        rest = LENGTH - GRAM + 1 - 32
+        rest = LENGTH - GRAM + 1 - 64
         least = np.minimum(least[:-rest], least[rest:])
         anchor = (least & np.uint64((1 << 20) - 1)).astype(np.int64)
         start = np.flatnonzero(np.diff(anchor, prepend=-1))
@@ -178,6 +179,9 @@ def remove_repeats(docs: DataFrame, shards: int | None = None) -> DataFrame:
         F.collect_list(F.when(F.col("copy") & F.col("moved"), F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("copies"),
         F.collect_list(F.when(~F.col("copy"), passage)).alias("wanted"),
     )
+    path = new_run_dir(docs.sparkSession, "repeated_passages")
+    per_document.write.parquet(path)  # read twice below
+    per_document = docs.sparkSession.read.parquet(path)
     cut = rows.join(per_document.where(F.size("wanted") > 0), "id").select("id", "text", "wanted")
     sides = cut.mapInArrow(_cut_out, "context long, id long, start int, passage binary")
     met = sides.withColumn("n", F.count("*").over(Window.partitionBy("context"))).where("n > 1")
