@@ -15,6 +15,7 @@ from patfrac.functions.rules import RuleSet
 from patfrac.functions.text import category_slug
 from patfrac.operators import counts as C
 from patfrac.operators import diagnostics as D
+from patfrac.operators import families
 from patfrac.operators import inventors as I
 from patfrac.operators import keys as K
 from patfrac.operators import report as R
@@ -542,6 +543,10 @@ def arrival_lateness(spark, tables_dir):
     return V.arrival_lateness(_Ctx(spark, tables_dir).pubs)
 
 
+def pct_family_office_entries(spark, tables_dir):
+    return families.office_entries(_Ctx(spark, tables_dir).pubs)
+
+
 def biotech_counts_current(spark, tables_dir):
     """Biotech counts over the latest version of each publication number.
 

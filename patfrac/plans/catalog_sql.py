@@ -555,3 +555,18 @@ STREAMING_ICT_COUNTS_SQL = _with(
     pubs="(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
     "(PARTITION BY publication_number ORDER BY ingested_at DESC) AS rn FROM publications) WHERE rn = 1)",
 )
+
+PCT_FAMILY_OFFICE_ENTRIES_SQL = """
+WITH f AS (
+  SELECT family_id, min(CAST(substr(CAST(filing_date AS VARCHAR), 1, 4) AS INTEGER)) AS filing_year
+  FROM publications
+  WHERE country_code = 'WO' AND regexp_full_match(substr(CAST(filing_date AS VARCHAR), 1, 4), '[0-9]{4}')
+  GROUP BY family_id
+),
+n AS (SELECT filing_year, count(*) AS n_families FROM f GROUP BY filing_year),
+e AS (
+  SELECT filing_year, country_code AS office, count(DISTINCT family_id) AS n_entered
+  FROM f JOIN publications USING (family_id) WHERE country_code <> 'WO' GROUP BY ALL
+)
+SELECT filing_year, office, n_families, n_entered, n_entered / n_families AS entry_share
+FROM e JOIN n USING (filing_year)"""
