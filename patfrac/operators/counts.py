@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patfrac.functions.text import filing_year
@@ -93,6 +93,21 @@ def fractional_counts(matched: DataFrame, date_col: str = "filing_date") -> Data
     )
 
 
+def region_counts(clean: DataFrame, keys: DataFrame) -> DataFrame:
+    """Fractional counts per inventor region and filing year, with each region's share of its country.
+
+    ``clean`` carries ``reg_code``; rows without a region form one group.  Shares
+    are summed per key before the join, so a key with many rows crosses it as a few.
+    """
+    shares = clean.where(F.col("inv_share") > 0).groupBy("pct_nbr", "ctry_code", "reg_code").agg(F.sum("inv_share").alias("inv_share"))
+    rows = countable_rows(shares.join(keys.select("pct_nbr", "filing_date"), "pct_nbr"), keep=["reg_code"])
+    counts = rows.groupBy(F.col("ctry_code").alias("inventor_country"), "reg_code", "filing_year").agg(
+        F.sum("inv_share").alias("fractional_patents")
+    )
+    total = F.sum("fractional_patents").over(Window.partitionBy("inventor_country", "filing_year"))
+    return counts.withColumn("country_share", F.col("fractional_patents") / total)
+
+
 def category_counts(
     matched: DataFrame,
     category_col: str,

@@ -23,18 +23,24 @@ def as_text_fields(records: DataFrame, columns=INVENTOR_TEXT_COLUMNS) -> DataFra
     return records.select(*[F.col(c).cast("string").alias(c) for c in columns])
 
 
-def clean_inventors(records: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+def clean_inventors(records: DataFrame, missing: Sequence[str] = MISSING_TOKENS, keep: Sequence[str] = ()) -> DataFrame:
     """Drop rows with a missing key or country; parse the share (bad text becomes null).
 
     Key and country stay exactly as stored.  Rows with null, zero or negative
     shares are kept: they count as linked rows even though they never count
     towards fractional totals.  ``missing`` lists the text read as missing; pass
-    ``("",)`` to keep the country code ``NA`` (Namibia).
+    ``("",)`` to keep the country code ``NA`` (Namibia).  ``keep`` names more text
+    columns to carry, null where missing.
     """
     return records.where(
         null_if_missing(F.col("pct_nbr"), missing).isNotNull()
         & null_if_missing(F.col("ctry_code"), missing).isNotNull()
-    ).select("pct_nbr", "ctry_code", parse_decimal(F.col("inv_share")).alias("inv_share"))
+    ).select(
+        "pct_nbr",
+        "ctry_code",
+        parse_decimal(F.col("inv_share")).alias("inv_share"),
+        *[null_if_missing(F.col(c), missing).alias(c) for c in keep],
+    )
 
 
 def clean_typed_inventors(rows: DataFrame) -> DataFrame:

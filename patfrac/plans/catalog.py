@@ -543,6 +543,12 @@ def arrival_lateness(spark, tables_dir):
     return V.arrival_lateness(_Ctx(spark, tables_dir).pubs)
 
 
+def biotech_region_counts(spark, tables_dir):
+    ctx = _Ctx(spark, tables_dir)
+    clean = I.clean_inventors(I.as_text_fields(ctx.t.inventor_records, [*I.INVENTOR_TEXT_COLUMNS, "reg_code"]), keep=["reg_code"])
+    return C.region_counts(clean, ctx.biotech_keys())
+
+
 def pct_family_office_entries(spark, tables_dir):
     return families.office_entries(_Ctx(spark, tables_dir).pubs)
 

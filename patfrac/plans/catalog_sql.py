@@ -570,3 +570,15 @@ e AS (
 )
 SELECT filing_year, office, n_families, n_entered, n_entered / n_families AS entry_share
 FROM e JOIN n USING (filing_year)"""
+
+BIOTECH_REGION_COUNTS_SQL = _with(f"""
+SELECT ctry_code AS inventor_country, region AS reg_code, filing_year, sum(share) AS fractional_patents,
+       sum(share) / sum(sum(share)) OVER (PARTITION BY ctry_code, filing_year) AS country_share
+FROM (
+  SELECT ctry_code, CASE WHEN reg_code NOT IN {_MISSING} THEN reg_code END AS region,
+         {_share('inv_share')} AS share, {_year_strict('filing_date')} AS filing_year
+  FROM inventor_records JOIN bio_keys USING (pct_nbr)
+  WHERE pct_nbr NOT IN {_MISSING} AND ctry_code NOT IN {_MISSING}
+)
+WHERE share > 0 AND filing_year IS NOT NULL
+GROUP BY ctry_code, region, filing_year""")
