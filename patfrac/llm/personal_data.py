@@ -1,10 +1,10 @@
 """Find and mask personal data, and words around it that give it away.
 
-Addresses and numbers are found by pattern.  A word that stands beside a
-protected value can reveal it even when the value is masked.  How much it does
-is estimated from the corpus: the pointwise mutual information of word and value
-as a share of the value's own information.  A share of 1 means that the word
-occurs nowhere else.
+Addresses and numbers are found by pattern.  A word in the same document can
+reveal a protected value even when the value is masked.  How much it does is
+estimated from the documents that hold the word, the value or both: the pointwise
+mutual information of word and value as a share of the value's own information.
+A share of 1 means that the word occurs nowhere else.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patfrac.llm.spans import SPAN, count_kind, masked, match_spans, written
+from patfrac.session import new_run_dir
 
 # A match can begin only where a run of its characters begins or where the last match ended.
 _EMAIL = "(?:\\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\\.[A-Za-z0-9-]++)++"
@@ -20,12 +21,11 @@ _IP = "(?<![0-9])[0-9]++(?:\\.[0-9]+){3}"
 _CARD = "[0-9](?:[\\x20-]?[0-9])++"
 _PHONE = "\\+[0-9][\\x20().0-9-]+[0-9]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
-_TERM = "[\\p{L}\\p{N}]{3,}"
+_LETTER = "[\\p{L}\\p{N}]"
 
 KINDS = ("email", "ip", "card", "phone")
 REMOVE, GENERALISE = 0.95, 0.85  # share of a value's information that a word may give away
-SUPPORT = 3  # different surroundings in which the word stands beside the value
-REACH = 60  # characters on each side of a value
+SUPPORT = 3  # documents that hold both the word and the value
 
 
 def _luhn(digits: Column) -> Column:
@@ -52,30 +52,55 @@ def base_spans(text: Column) -> Column:
     return F.concat(*(F.coalesce(k, F.array().cast(f"array<{SPAN}>")) for k in kinds))
 
 
-def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """``id, terms``: spans of words beside protected values that give them away."""
-    value = found.where(F.size("base") > 0).select("id", "text", F.explode("base").alias("v"))
-    begin = F.greatest(F.col("v.start") - REACH, F.lit(0))
-    around = value.select("id", F.col("v.value").alias("entity"), "v.start", "v.end", begin.alias("begin"),
-                          F.substring("text", begin + 1, F.col("v.end") + REACH - begin).alias("around"))
-    beside = around.select("id", "entity", "start", "end", "begin", "around",
-                           F.explode(match_spans(F.col("around"), "term", _TERM)).alias("t"))
-    placed = beside.select("id", "entity", F.xxhash64("around").alias("around"), F.xxhash64(F.lower("t.value")).alias("term"),
-                           (F.col("begin") + F.col("t.start")).alias("from"), (F.col("begin") + F.col("t.end")).alias("to"), "start", "end")
-    outside = placed.where((F.col("to") <= F.col("start")) | (F.col("from") >= F.col("end")))
-
-    words = docs.select(F.explode(F.split(F.lower("text"), "[^\\p{L}\\p{N}]+")).alias("word"))
-    frequency = words.groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("n"))
-    together = outside.groupBy("entity", "term").agg(F.count_distinct("around").alias("support"), F.count("*").alias("both"))
-    counted = together.where(F.col("support") >= SUPPORT).join(frequency, "term")
-    # Information left about the value once the word is known, against all of it among as many words as the surroundings hold.
-    left = F.greatest(F.log2(F.col("n") / F.col("both")), F.lit(0.0))
-    share = 1 - left / F.log2(F.col("n") + 2.0 ** 20)
-    judged = counted.select("entity", "term", F.when(share >= REMOVE, "remove").when(share >= GENERALISE, "generalise").alias("kind"))
-    hits = outside.join(judged.where("kind is not null"), ["entity", "term"]).select("id", "kind", "from", "to").distinct()
-    span = F.struct("kind", F.col("from").alias("start"), F.col("to").alias("end"), F.lit("").alias("value")).cast(SPAN)
-    return hits.groupBy("id").agg(F.array_sort(F.collect_list(span), lambda a, b: F.coalesce(
-        F.nullif(F.signum(a["start"] - b["start"]), F.lit(0.0)), F.lit(0.0)).cast("int")).alias("terms"))
+def _written_words(text: Column) -> Column:
+    """Different words of three characters or more, as they are written."""
+    return F.filter(F.array_distinct(F.split(text, "[^\\p{L}\\p{N}]+")), lambda w: F.length(w) >= 3)
+
+
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.transform(_written_words(text), F.lower))
+
+
+def revealing_words(found: DataFrame) -> DataFrame:
+    """``id, remove, generalise``: words that give away a protected value of the same document."""
+    spark, path = found.sparkSession, new_run_dir(found.sparkSession, "personal_data")
+    values = F.array_distinct(F.transform("base", lambda s: s["value"])).alias("values")
+    holding = found.where(F.size("base") > 0).select("id", values, _words(F.col("text")).alias("words"))
+    once = holding.groupBy("id").agg(F.first("values").alias("values"), F.first("words").alias("words"), F.count("*").alias("copies"))
+    once.write.parquet(path)  # read for the values and for the words
+    holding = spark.read.parquet(path)
+
+    held = holding.select("id", "copies", F.explode("values").alias("value"))
+    counts = held.groupBy("value").agg(F.sum("copies").alias("held"))
+    own = counts.select("value", "held", F.lit(20.0).alias("own"))
+    # A word in more documents than this cannot give the value away, even if it stands in all that hold the value.
+    most = F.col("held") * F.pow(F.lit(2.0), (1 - GENERALISE) * F.col("own"))
+    known = held.join(own.select("value", "own", most.alias("most")), "value")
+
+    frequency = found.select(F.explode(_words(F.col("text"))).alias("word")).groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("n"))
+    widest = holding.join(known.groupBy("id").agg(F.max("most").alias("widest")), "id")
+    words = widest.select("id", "widest", F.explode("words").alias("word")).withColumn("term", F.xxhash64("word"))
+    rare = words.join(frequency, "term").where(F.col("n") <= F.col("widest")).select("id", "word", "term", "n")
+    pairs = rare.join(known, "id").where(F.col("n") <= F.col("most"))
+
+    together = pairs.groupBy("value", "term").agg(F.sum("copies").alias("both"), F.first("n").alias("n"), F.first("own").alias("own"))
+    # Information left about the value once the word is known.
+    left = F.log2(F.col("n") / F.col("both"))
+    kind = F.when(left <= (1 - REMOVE) * F.col("own"), "remove").when(left <= (1 - GENERALISE) * F.col("own"), "generalise")
+    judged = together.where(F.col("both") >= SUPPORT).select("value", "term", kind.alias("kind")).where("kind is not null")
+    hits = pairs.select("id", "value", "term", "word").join(judged, ["value", "term"])
+    of_kind = lambda k: F.collect_set(F.when(F.col("kind") == k, F.col("word")))
+    return hits.groupBy("id").agg(of_kind("remove").alias("remove"), of_kind("generalise").alias("generalise")).withColumn(
+        "generalise", F.array_except("generalise", "remove")
+    )
+
+
+def _places(text: Column, kind: str) -> Column:
+    """Spans of all places where the words in column ``kind`` stand, in any case."""
+    forms = F.filter(_written_words(text), lambda w: F.array_contains(F.col(kind), F.lower(w)))
+    pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join(forms, "|"), F.lit(f")(?!{_LETTER})"))
+    spans = F.when(F.size(kind) > 0, match_spans(text, kind, F.when(F.size(forms) > 0, pattern)))
+    return F.coalesce(spans, F.array().cast(f"array<{SPAN}>"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -90,10 +115,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     found = rows.select(F.xxhash64("doc_id", "text").alias("id"), "doc_id", "text", base_spans(F.col("text")).alias("base"))
-    terms = revealing_terms(found, docs)
-    whole = found.join(terms, "id", "left").withColumn(
-        "all", F.concat("base", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))
-    )
+    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    words = F.filter(F.concat(_places(F.col("text"), "remove"), _places(F.col("text"), "generalise")), apart)
+    by_place = F.array_sort(words, lambda a, b: a["start"] - b["start"])
+    whole = found.join(revealing_words(found), "id", "left").withColumn("all", F.concat("base", by_place))
     return whole.select(
         "doc_id",
         *[count_kind(F.col("base"), k).alias(f"n_{k}") for k in KINDS],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
-def match_spans(text: Column, kind: str, pattern: str) -> Column:
+def match_spans(text: Column, kind: str, pattern: str | Column) -> Column:
     """``kind, start, end, value`` of all matches from left to right; places count code points, the end is exclusive."""
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")
