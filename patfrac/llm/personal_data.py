@@ -71,8 +71,8 @@ def revealing_words(found: DataFrame) -> DataFrame:
     holding = spark.read.parquet(path)
 
     held = holding.select("id", "copies", F.explode("values").alias("value"))
-    counts = held.groupBy("value").agg(F.sum("copies").alias("held"))
-    own = counts.select("value", "held", F.lit(20.0).alias("own"))
+    counts = held.groupBy("value").agg(F.sum("copies").alias("held")).crossJoin(found.agg(F.count("*").alias("total")))
+    own = counts.select("value", "held", F.log2(F.col("total") / F.col("held")).alias("own"))
     # A word in more documents than this cannot give the value away, even if it stands in all that hold the value.
     most = F.col("held") * F.pow(F.lit(2.0), (1 - GENERALISE) * F.col("own"))
     known = held.join(own.select("value", "own", most.alias("most")), "value")
