@@ -25,7 +25,7 @@ _LETTER = "[\\p{L}\\p{N}]"
 
 KINDS = ("email", "ip", "card", "phone")
 REMOVE, GENERALISE = 0.95, 0.85  # share of a value's information that a word may give away
-SUPPORT = 3  # documents that hold both the word and the value
+UNSEEN = 0.5  # documents taken to hold a word without the value beyond those counted, so that one meeting proves less than many
 
 
 def _luhn(digits: Column) -> Column:
@@ -85,9 +85,9 @@ def revealing_words(found: DataFrame) -> DataFrame:
 
     together = pairs.groupBy("value", "term").agg(F.sum("copies").alias("both"), F.first("n").alias("n"), F.first("own").alias("own"))
     # Information left about the value once the word is known.
-    left = F.log2(F.col("n") / F.col("both"))
+    left = F.log2((F.col("n") + UNSEEN) / F.col("both"))
     kind = F.when(left <= (1 - REMOVE) * F.col("own"), "remove").when(left <= (1 - GENERALISE) * F.col("own"), "generalise")
-    judged = together.where(F.col("both") >= SUPPORT).select("value", "term", kind.alias("kind")).where("kind is not null")
+    judged = together.select("value", "term", kind.alias("kind")).where("kind is not null")
     hits = pairs.select("id", "value", "term", "word").join(judged, ["value", "term"])
     of_kind = lambda k: F.collect_set(F.when(F.col("kind") == k, F.col("word")))
     return hits.groupBy("id").agg(of_kind("remove").alias("remove"), of_kind("generalise").alias("generalise")).withColumn(
