@@ -28,19 +28,25 @@ from patfrac.functions.text import filing_year
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketches (relative rank error 1/accuracy).
 QUANTILE_ACCURACY = 10_000
+# Copies of one row that are written out at once.
+COPY_BLOCK = 10_000
 
 
 def matched_rows(clean: DataFrame, keys: DataFrame, carry: Sequence[str] = ("filing_date",)) -> DataFrame:
     """Clean inventor rows whose key was selected, carrying the key's attributes.
 
     Repeated rows stay repeated; rows with null or non-positive shares stay.
-    Equal rows cross the join as one row with their number.
+    Equal rows cross the join as one row with their number, which is then written
+    out in blocks, so that no number of copies has to fit into memory at once.
     """
     cols = [c for c in carry if c in keys.columns]
     counted = clean.groupBy("pct_nbr", "ctry_code", "inv_share").agg(F.count(F.lit(1)).alias("_n"))
     joined = counted.join(keys.select("pct_nbr", *cols), "pct_nbr")
-    copies = F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")
-    return joined.select("pct_nbr", "ctry_code", "inv_share", *cols, copies).drop("_copy")
+    row = ["pct_nbr", "ctry_code", "inv_share", *cols]
+    whole, rest = F.floor(F.col("_n") / COPY_BLOCK).cast("int"), (F.col("_n") % COPY_BLOCK).cast("int")
+    blocks = F.concat(F.array_repeat(F.lit(COPY_BLOCK), whole), F.array(rest))
+    in_blocks = joined.select(*row, F.explode(blocks).alias("_size"))
+    return in_blocks.select(*row, F.explode(F.array_repeat(F.lit(True), F.col("_size"))).alias("_copy")).drop("_copy")
 
 
 def summed_shares(clean: DataFrame) -> DataFrame:
@@ -121,13 +127,11 @@ def category_counts(
     category, to its category cell; the partial aggregate collapses the
     expansion inside each task.  For every country and year the category rows
     sum to the overall row when no category is null.  ``by`` columns (such as
-    a sector) are carried into the grouping.
+    a sector) are carried into the grouping.  Categories keep their type, number or text.
     """
     rows = countable_rows(matched, date_col, keep=[*by, category_col])
-    null_cat = F.lit(None).cast("int")
-    cats = F.when(F.col(category_col).isNull(), F.array(null_cat)).otherwise(
-        F.array(null_cat, F.col(category_col).cast("int"))
-    )
+    overall = F.lit(None).cast(matched.schema[category_col].dataType)
+    cats = F.when(F.col(category_col).isNull(), F.array(overall)).otherwise(F.array(overall, F.col(category_col)))
     return (
         rows.select(*by, F.explode(cats).alias(out_col), "ctry_code", "filing_year", "inv_share")
         .groupBy(*by, out_col, F.col("ctry_code").alias("inventor_country"), "filing_year")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from patfrac.functions.rules import RuleSet
 from patfrac.functions.text import category_slug
 from patfrac.operators import counts as C
+from patfrac.operators import deliveries
 from patfrac.operators import diagnostics as D
-from patfrac.operators import families
+from patfrac.operators import editions, families
 from patfrac.operators import inventors as I
 from patfrac.operators import keys as K
 from patfrac.operators import report as R
@@ -26,13 +27,14 @@ from patfrac.plans.sector_run import SectorResult, record_frame, run_sector, run
 from patfrac.session import new_run_dir
 from patfrac.sources import delimited
 from patfrac.sources.sinks import read_by_category, read_counts, stage_parquet, write_csv
-from patfrac.sources.sql_selection import bundled_sql, sql_selection
+from patfrac.sources.sql_selection import bundled_sql, sql_selection, taxonomy_sql
 from patfrac.sources.tables import Tables, table_path
 
 BIOTECH = "biotech"
 ICT = "ict"
 ICT_CATEGORY = "ict_category"
 RECENT_START = 2010
+EDITION_YEARS = range(2020, 2026)
 
 
 class _Ctx:
@@ -228,6 +230,14 @@ def inventor_source_merge(spark, tables_dir):
     return stage_parquet(I.merge_inventor_sources(main, supplement), f"{out}/v1")
 
 
+def inventor_redelivery_changes(spark, tables_dir):
+    """What each repeated delivery of an inventor file adds, removes or changes, for review before it is merged."""
+    lines = _Ctx(spark, tables_dir).t.inventor_deliveries
+    classified = delimited.classify_inventor_lines(lines, by=delimited.DELIVERY)
+    rows = delimited.inventor_file_rows(classified, delimited.DELIVERY)
+    return deliveries.redelivery_changes(rows, lines)
+
+
 def merged_inventor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main inventor records with the delivered files merged in (supplements replace by application).
 
@@ -506,18 +516,40 @@ def two_sector_counts(spark, tables_dir):
     )
 
 
-def sql_sector_selection(spark, tables_dir):
-    """The bundled any-rule SQL, run as the biotech selection, fed to a sector run."""
-    ctx = _Ctx(spark, tables_dir)
-    rules = ctx.rules(BIOTECH)
+def _any_rule_args(rules: RuleSet) -> dict[str, str]:
+    """Arguments of the bundled any-rule SQL."""
     if any(r.exclude_pattern for r in rules.rules):
         raise ValueError("the bundled selection SQL takes include patterns only")
     pattern = "|".join(f"(?:{r.include_pattern})" for r in rules.rules)
+    return {"office": S.PCT_OFFICE, "code_pattern": pattern}
+
+
+def configured_sector_runs(spark, tables_dir):
+    """Biotech, ICT and ICT over the delivered inventor files, each defined by a SQL text, in one job."""
+    ctx = _Ctx(spark, tables_dir)
+    out = new_run_dir(spark, "configured_sector_runs")
+    text, args = taxonomy_sql(ctx.rules(ICT), ICT_CATEGORY, "ict_group", S.PCT_OFFICE)
+    ict = {"selection": "sql", "sql": text, "sql_args": args, "category_column": "ict_group", "key_order": ["publication_number", "filing_date", ICT_CATEGORY]}
+    sectors = {
+        BIOTECH: {"selection": "sql", "sql": bundled_sql("any_rule_selection"), "sql_args": _any_rule_args(ctx.rules(BIOTECH))},
+        ICT: ict,
+        "ict_supplement": {**ict, "inventor_source": "supplement"},
+    }
+    files = stage_parquet(delimited.inventor_file_rows(delimited.classify_inventor_lines(ctx.t.inventor_lines)), f"{out}/supplement")
+    sources = {"main": ctx.t.inventor_records, "supplement": files}
+    counts = run_sectors(spark, ctx.pubs, sources, ctx.t.ipc_rules, out, sectors)
+    slug = F.when(F.col("category").isNotNull(), category_slug("category"))
+    return counts.select("sector", "category", slug.alias("category_slug"), "inventor_country", "filing_year", "fractional_patents")
+
+
+def sql_sector_selection(spark, tables_dir):
+    """The bundled any-rule SQL, run as the biotech selection, fed to a sector run."""
+    ctx = _Ctx(spark, tables_dir)
     sel = sql_selection(
         spark,
         bundled_sql("any_rule_selection"),
         {"publications": ctx.pubs},
-        args={"office": S.PCT_OFFICE, "code_pattern": pattern},
+        args=_any_rule_args(ctx.rules(BIOTECH)),
         required=("publication_number", "filing_date"),
     )
     res = run_sector(spark, "sql_selection", sel, ctx.t.inventor_records, new_run_dir(spark, "sql_sector_selection"))
@@ -562,3 +594,10 @@ def biotech_counts_current(spark, tables_dir):
     ctx = _Ctx(spark, tables_dir)
     current = V.latest_versions(ctx.pubs.select(*S.WO_COLUMNS, "country_code"))
     return ctx.counts_of(ctx.biotech_keys(current))
+
+
+def biotech_count_editions(spark, tables_dir):
+    """Biotech counts as they stood at the end of each year, beside those of the year before."""
+    ctx = _Ctx(spark, tables_dir)
+    keys = editions.edition_keys(ctx.pubs, ctx.rules(BIOTECH), EDITION_YEARS)
+    return editions.count_editions(keys, ctx.clean_inventors(), EDITION_YEARS)

@@ -582,3 +582,22 @@ FROM (
 )
 WHERE share > 0 AND filing_year IS NOT NULL
 GROUP BY ctry_code, region, filing_year""")
+
+
+def _edition(year: int) -> str:
+    """Biotech counts over the versions that had arrived by the end of ``year``."""
+    known = f"(SELECT * FROM publications WHERE ingested_at < TIMESTAMPTZ '{year + 1}-01-01 00:00:00+00')"
+    current = (
+        "(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY publication_number ORDER BY ingested_at DESC) AS rn FROM {known}) WHERE rn = 1)"
+    )
+    return f"SELECT {year} AS edition_year, * FROM ({_with('SELECT * FROM bio_counts', pubs=current)})"
+
+
+BIOTECH_COUNT_EDITIONS_SQL = f"""
+WITH editions AS MATERIALIZED ({' UNION ALL '.join(map(_edition, range(2020, 2026)))})
+SELECT coalesce(e.edition_year, p.edition_year + 1) AS edition_year, coalesce(e.inventor_country, p.inventor_country) AS inventor_country,
+       coalesce(e.filing_year, p.filing_year) AS filing_year, coalesce(e.fractional_patents, 0.0) AS fractional_patents,
+       CASE WHEN coalesce(e.edition_year, p.edition_year + 1) > 2020 THEN coalesce(p.fractional_patents, 0.0) END AS previous_patents
+FROM editions e FULL JOIN (SELECT * FROM editions WHERE edition_year < 2025) p
+  ON e.edition_year = p.edition_year + 1 AND e.inventor_country = p.inventor_country AND e.filing_year = p.filing_year"""

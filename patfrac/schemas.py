@@ -55,6 +55,16 @@ INVENTOR_LINES = T.StructType(
     ]
 )
 
+# Lines of files whose name may be delivered more than once.
+INVENTOR_DELIVERIES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("delivered_at", T.TimestampType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 IPC_RULES = T.StructType(
     [
         T.StructField("rule_id", T.LongType()),
@@ -103,6 +113,7 @@ TABLE_SCHEMAS = {
     "publications": PUBLICATIONS,
     "inventor_records": INVENTOR_RECORDS,
     "inventor_lines": INVENTOR_LINES,
+    "inventor_deliveries": INVENTOR_DELIVERIES,
     "ipc_rules": IPC_RULES,
     "country_groups": COUNTRY_GROUPS,
 }

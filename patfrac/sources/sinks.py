@@ -79,14 +79,14 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_keys(spark: SparkSession, path: str, category_col: str | None = None) -> DataFrame:
-    """Read a saved key table back: ``pct_nbr`` text, ``filing_date`` bigint, optional category int."""
+def read_keys(spark: SparkSession, path: str, category_col: str | None = None, category_type: str = "int") -> DataFrame:
+    """Read a saved key table back: ``pct_nbr`` text, ``filing_date`` bigint, optional category of the given type."""
     df = read_csv_text(spark, path)
     required = ["pct_nbr", "filing_date"] + ([category_col] if category_col else [])
     require_columns(df, required, f"key table at {path}")
     cols = [F.col("pct_nbr").cast("string"), F.col("filing_date").cast("bigint")]
     if category_col:
-        cols.append(F.col(category_col).cast("int"))
+        cols.append(F.col(category_col).cast(category_type))
     return df.select(*cols)
 
 
@@ -97,8 +97,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_by_category(counts: DataFrame, path: str, category_col: str = "category") -> DataFrame:
-    """One delimited output per category, in folders named by the category's slug.
+def write_by_category(counts: DataFrame, path: str, category_col: str = "category", by: tuple[str, ...] = ()) -> DataFrame:
+    """One delimited output per category, in folders named by the category's slug (within one folder per value of ``by``).
 
     Rows whose categories share a slug land in the same folder; the raw
     category stays a column of every output, so no rows are lost.  Returns the
@@ -109,25 +109,15 @@ def write_by_category(counts: DataFrame, path: str, category_col: str = "categor
     )
     # One task per slug writes one file per output folder; a category's counts
     # are bounded by countries x years, so no task grows with the feed.
-    write_csv(rows.repartition("category_slug"), path, partition_by=("category_slug",))
+    write_csv(rows.repartition(*by, "category_slug"), path, partition_by=(*by, "category_slug"))
     return rows
 
 
-CATEGORY_COUNTS = T.StructType(
-    [
-        T.StructField("category", T.IntegerType()),
-        T.StructField("inventor_country", T.StringType()),
-        T.StructField("filing_year", T.IntegerType()),
-        T.StructField("fractional_patents", T.DoubleType()),
-        T.StructField("category_slug", T.StringType()),
-    ]
-)
-
-
-def read_by_category(spark: SparkSession, path: str) -> DataFrame:
+def read_by_category(spark: SparkSession, path: str, category_type: str = "int") -> DataFrame:
     """Read per-category outputs back; the slug folder name stays text (``01`` is not ``1``)."""
+    counts = "inventor_country string, filing_year int, fractional_patents double, category_slug string"
     return (
-        spark.read.schema(CATEGORY_COUNTS)
+        spark.read.schema(f"category {category_type}, {counts}")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("publications", "inventor_records", "inventor_lines", "ipc_rules", "country_groups")
+TABLES = ("publications", "inventor_records", "inventor_lines", "inventor_deliveries", "ipc_rules", "country_groups")
 
 
 def duck_connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
