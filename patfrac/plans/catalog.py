@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from patfrac.functions.rules import RuleSet
 from patfrac.functions.text import category_slug
+from patfrac.operators import collaboration, coverage_gap
 from patfrac.operators import counts as C
 from patfrac.operators import deliveries
 from patfrac.operators import diagnostics as D
-from patfrac.operators import editions, families
+from patfrac.operators import editions, families, ipc_tree, rule_index
 from patfrac.operators import inventors as I
 from patfrac.operators import keys as K
 from patfrac.operators import report as R
@@ -136,6 +137,13 @@ def rule_hit_counts(spark, tables_dir):
     return S.rule_hit_counts(ctx.pubs, ctx.rules(BIOTECH), ctx.rules(ICT))
 
 
+def ict_rule_overlaps(spark, tables_dir):
+    """Which ICT rules catch codes that an earlier rule already takes, for anyone reordering them."""
+    ctx = _Ctx(spark, tables_dir)
+    entries = S.filter_office(ctx.pubs).select(F.explode(S.ipc_codes()).alias("code"))
+    return rule_index.rule_overlaps(entries, ctx.t.ipc_rules.where(F.col("sector") == ICT))
+
+
 def category_slugs(spark, tables_dir):
     rules = _Ctx(spark, tables_dir).t.ipc_rules.where(F.col("sector") == ICT)
     return rules.select(
@@ -322,6 +330,12 @@ def biotech_counts_ordered(spark, tables_dir):
     return C.order_counts(_Ctx(spark, tables_dir).biotech_counts())
 
 
+def ipc_tree_counts(spark, tables_dir):
+    """Fractional counts for every class of the IPC tree, from sections down to single codes."""
+    ctx = _Ctx(spark, tables_dir)
+    return ipc_tree.tree_counts(ipc_tree.patent_shares(ctx.pubs, ctx.clean_inventors()), ipc_tree.patent_nodes(ctx.pubs))
+
+
 def year_window_counts(spark, tables_dir):
     s = SHIPPED_REPORT_CONFIG
     return C.year_window(_Ctx(spark, tables_dir).biotech_counts(), s["start"], s["end"])
@@ -477,6 +491,32 @@ def unmatched_keys(spark, tables_dir):
     return D.unmatched_keys(ctx.biotech_keys(), ctx.clean_inventors())
 
 
+def biotech_counts_gap_filled(spark, tables_dir):
+    """Biotech counts where patents without inventor records are split among the inventors their publication names."""
+    ctx = _Ctx(spark, tables_dir)
+    clean = ctx.clean_inventors()
+    keys = K.build_keys(ctx.biotech_selection(), ("publication_number", "filing_date"))
+    unmatched = keys.join(clean.select("pct_nbr").distinct(), "pct_nbr", "left_anti")
+    return coverage_gap.gap_filled_counts(ctx.counts_of(keys), coverage_gap.filled_shares(unmatched, ctx.pubs))
+
+
+def unmatched_key_candidates(spark, tables_dir):
+    """Inventor keys that differ by at most one character from a biotech key without inventor records."""
+    ctx = _Ctx(spark, tables_dir)
+    clean = ctx.clean_inventors()
+    near = coverage_gap.near_miss_keys(D.unmatched_keys(ctx.biotech_keys(), clean), clean.select(F.col("pct_nbr").alias("inventor_key")))
+    rows = clean.groupBy(F.col("pct_nbr").alias("inventor_key")).agg(F.count(F.lit(1)).alias("n_rows"))
+    claimed = K.publication_number_keys(ctx.pubs).where("valid").select(F.col("pct_nbr").alias("inventor_key"), F.lit(False).alias("orphan")).distinct()
+    known = near.join(rows, "inventor_key").join(claimed, "inventor_key", "left")
+    return known.select("pct_nbr", "inventor_key", "edits", "n_rows", F.coalesce("orphan", F.lit(True)).alias("orphan"))
+
+
+def biotech_country_collaboration(spark, tables_dir):
+    """How many biotech patents each pair of countries invented together, per filing year."""
+    ctx = _Ctx(spark, tables_dir)
+    return collaboration.country_pairs(C.countable_rows(C.matched_shares(ctx.clean_inventors(), ctx.biotech_keys())))
+
+
 def inventor_country_row_counts(spark, tables_dir):
     return D.country_row_counts(_Ctx(spark, tables_dir).biotech_matched())
 

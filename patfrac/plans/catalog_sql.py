@@ -601,3 +601,83 @@ SELECT coalesce(e.edition_year, p.edition_year + 1) AS edition_year, coalesce(e.
        CASE WHEN coalesce(e.edition_year, p.edition_year + 1) > 2020 THEN coalesce(p.fractional_patents, 0.0) END AS previous_patents
 FROM editions e FULL JOIN (SELECT * FROM editions WHERE edition_year < 2025) p
   ON e.edition_year = p.edition_year + 1 AND e.inventor_country = p.inventor_country AND e.filing_year = p.filing_year"""
+
+
+BIOTECH_COUNTRY_COLLABORATION_SQL = _with("""
+SELECT filing_year, a.ctry_code AS country_a, b.ctry_code AS country_b, count(*) AS n_joint,
+       any_value(a.n) AS n_a, any_value(b.n) AS n_b
+FROM sized a JOIN sized b USING (pct_nbr, filing_year)
+WHERE encode(a.ctry_code) < encode(b.ctry_code)
+GROUP BY filing_year, a.ctry_code, b.ctry_code""", extra="""
+sized AS (
+  SELECT *, count(*) OVER (PARTITION BY filing_year, ctry_code) AS n
+  FROM (SELECT DISTINCT pct_nbr, filing_year, ctry_code FROM bio_countable)
+)""")
+
+BIOTECH_COUNTS_GAP_FILLED_SQL = _with("""
+SELECT inventor_country, filing_year, sum(share) AS fractional_patents, sum(filled) AS filled_patents
+FROM (
+  SELECT inventor_country, filing_year, fractional_patents AS share, 0.0 AS filled FROM bio_counts
+  UNION ALL
+  SELECT unnest(countries), filing_year, 1.0 / len(countries), 1.0 / len(countries) FROM named WHERE filing_year IS NOT NULL
+)
+GROUP BY inventor_country, filing_year""", extra=f"""
+survivors AS (
+  SELECT DISTINCT ON (pct_nbr) pct_nbr, publication_number, filing_date
+  FROM {_keyed('bio_selection')}
+  WHERE pct_nbr IS NOT NULL AND length(pct_nbr) >= 10 AND filing_date IS NOT NULL
+  ORDER BY pct_nbr, publication_number, filing_date
+),
+named AS (
+  SELECT DISTINCT ON (pct_nbr) {_year_strict('s.filing_date')} AS filing_year,
+         list_filter(list_transform(w.inventor_harmonized, lambda x: x.country_code),
+                     lambda c: c IS NOT NULL AND c NOT IN {_MISSING}) AS countries
+  FROM survivors s JOIN wo w USING (publication_number)
+  WHERE pct_nbr NOT IN (SELECT pct_nbr FROM clean)
+  ORDER BY pct_nbr, w.ingested_at DESC
+)""")
+
+UNMATCHED_KEY_CANDIDATES_SQL = _with(f"""
+SELECT u.pct_nbr, c.pct_nbr AS inventor_key, CAST(levenshtein(u.t, c.t) AS INTEGER) AS edits, c.n_rows,
+       c.pct_nbr NOT IN (SELECT pct_nbr FROM {_keyed('wo')} WHERE pct_nbr IS NOT NULL AND length(pct_nbr) >= 10) AS orphan
+FROM missed u JOIN present c ON abs(length(u.t) - length(c.t)) <= 1 AND levenshtein(u.t, c.t) <= 1""", extra="""
+present AS (SELECT pct_nbr, upper(trim(pct_nbr, ' ')) AS t, count(*) AS n_rows FROM clean GROUP BY pct_nbr),
+missed AS (SELECT pct_nbr, upper(trim(pct_nbr, ' ')) AS t FROM bio_keys WHERE pct_nbr NOT IN (SELECT pct_nbr FROM clean))""")
+
+
+ICT_RULE_OVERLAPS_SQL = _with(f"""
+SELECT w.rule_id, s.rule_id AS shadowed_rule_id, count(DISTINCT s.code) AS n_codes, count(*) AS n_entries
+FROM caught s JOIN caught w ON w.code = s.code AND w.place = 1 AND s.place > 1 JOIN entries e ON e.code = s.code
+GROUP BY w.rule_id, s.rule_id""", extra=f"""
+caught AS (
+  SELECT code, rule_id, row_number() OVER (PARTITION BY code ORDER BY precedence) AS place
+  FROM (SELECT DISTINCT code FROM entries) c JOIN ipc_rules r ON r.sector = 'ict' AND {_rule_ok('c.code')}
+)""")
+
+# Patents of the office with their countable shares, and the tree nodes they lie under.
+_IPC_CODE = r"([A-H][0-9]{2}[A-Z])\s*0*([1-9][0-9]*)/([0-9]{2,6})"
+_TREE = rf"""
+all_keys AS (
+  SELECT DISTINCT ON (pct_nbr) pct_nbr, filing_date FROM {_keyed('wo')}
+  WHERE pct_nbr IS NOT NULL AND length(pct_nbr) >= 10 AND filing_date IS NOT NULL
+  ORDER BY pct_nbr, publication_number, filing_date
+),
+all_shares AS (
+  SELECT pct_nbr, ctry_code, inv_share, {_year_strict('filing_date')} AS filing_year FROM clean JOIN all_keys USING (pct_nbr)
+  WHERE inv_share > 0 AND {_year_strict('filing_date')} IS NOT NULL
+),
+parts AS (
+  SELECT DISTINCT pct_nbr, regexp_extract(code, '{_IPC_CODE}', ['sub', 'main', 'rest']) AS p
+  FROM (SELECT pct_nbr, unnest(list_transform(ipc, lambda x: x.code)) AS code FROM {_keyed('wo')}
+        WHERE pct_nbr IS NOT NULL AND length(pct_nbr) >= 10 AND filing_date IS NOT NULL)
+  WHERE regexp_full_match(code, '{_IPC_CODE}') AND regexp_matches(code, '[A-Z]\s*[0-9]{{1,4}}/')
+),
+nodes AS (
+  SELECT DISTINCT pct_nbr, unnest([1, 2, 3, 4, 5]) AS level,
+         unnest([p.sub[1], p.sub[:3], p.sub, p.sub || p.main, p.sub || p.main || '/' || p.rest]) AS node
+  FROM parts
+)"""
+
+IPC_TREE_COUNTS_SQL = _with("""
+SELECT level, node, ctry_code AS inventor_country, filing_year, sum(inv_share) AS fractional_patents
+FROM all_shares JOIN nodes USING (pct_nbr) GROUP BY ALL""", extra=_TREE)
