@@ -98,14 +98,12 @@ def _repeated_windows(shard: pa.Table) -> pa.Table:
     """Spans of the windows in a shard that also start earlier."""
     keys, starts = shard["id"].to_numpy(), shard["start"].to_numpy().astype(np.int64)
     parts = shard["passage"].to_pylist()
-    text = np.frombuffer(b"\0".join(parts), np.uint8).astype(np.int64) + 2
+    text = np.append(np.frombuffer(b"\0".join(parts), np.uint8).astype(np.uint16) + np.uint16(2), np.uint16(0))
     lengths = np.array(list(map(len, parts)))
     offsets = np.cumsum(lengths + 1) - lengths - 1
     text[offsets[1:] - 1] = 1
-    symbols = [*text.tolist(), 0]
-    order = suffix_array(symbols)
-    shared = np.array(common_prefixes(symbols, order))[order]
-    order = np.array(order)
+    order = suffix_array(text)
+    shared = common_prefixes(text, order, LENGTH)[order]
     part = np.searchsorted(offsets, order, "right") - 1
     within = order - offsets[part]
     run = np.cumsum(shared < LENGTH)  # suffixes of one run begin with the same window

@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 
 from patfrac.llm import language_model, line_dedup, near_duplicates, repeated_passages, suffix_array
@@ -104,9 +105,9 @@ def test_suffix_array_and_common_prefixes():
     rng = random.Random(3)
     for _ in range(500):
         text = [rng.randint(1, rng.choice([1, 2, 5])) for _ in range(rng.randint(0, 30))] + [0]
-        order = suffix_array.suffix_array(text)
+        order = suffix_array.suffix_array(np.array(text)).tolist()
         assert order == sorted(range(len(text)), key=lambda i: text[i:])
-        shared = suffix_array.common_prefixes(text, order)
+        shared = suffix_array.common_prefixes(np.array(text), np.array(order))
         for a, b in zip(order, order[1:]):
             n = shared[b]
             assert text[a : a + n] == text[b : b + n] and text[a + n] != text[b + n]
