@@ -119,15 +119,15 @@ def test_repeated_lines_equal_brute_force(docs):
         kept = []
         for line in (text or "").split("\n"):
             s = set(words(line))
-            if len(s) < 3 or not any(100 * len(s & t) >= 80 * len(s | t) for t in earlier):
+            if not any(100 * len(s & t) >= 80 * len(s | t) for t in earlier):
                 kept.append(line)
-            if len(s) >= 3:
+            if s:
                 earlier.append(s)
         expected[i] = None if text is None else "\n".join(kept)
     found = line_dedup.remove_repeated_lines(docs).select("row.doc_id", "text", "n_removed").collect()
     assert len(found) == docs.count()
     assert sum(r.n_removed for r in found) > 50
-    assert all(r.text == expected[r.doc_id] for r in found)
+    assert [(r.doc_id, r.text) for r in found if r.text != expected[r.doc_id]] == []
     left = line_dedup.keep_new_lines(docs)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} >= {0, 3, 7}
 
@@ -161,3 +161,28 @@ def test_empty_tables(spark):
     assert repeated_passages.remove_repeats(none).count() == 0
     assert line_dedup.remove_repeated_lines(none).count() == 0
     assert language_model.score_documents(none).count() == 0
+
+
+def test_repeats_of_short_lines_go(spark):
+    """One or two words, a line without blanks, and blank lines, which stay."""
+    text = "Read more\n\n漢字仮名交じり文の長い行\n \nread MORE\nRead\n\n漢字仮名交じり文の長い行"
+    docs = spark.createDataFrame([(1, text), (2, "read\nRead on\nmore read")], "doc_id long, text string")
+    found = {r.row.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert found == {1: "Read more\n\n漢字仮名交じり文の長い行\n \nRead\n", 2: "Read on"}
+
+
+def test_large_group_of_near_copies(spark):
+    """Made-up lines, each a copy of one line with a few words exchanged, against brute force."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(40)]
+    lines = []
+    for _ in range(400):
+        line = list(base)
+        for place in rng.sample(range(40), rng.randint(1, 6)):
+            line[place] = f"x{rng.randint(0, 10**6)}"
+        lines.append(" ".join(line))
+    sets = [set(line.split()) for line in lines]
+    new = {i for i, s in enumerate(sets) if not any(100 * len(s & t) >= 80 * len(s | t) for t in sets[:i])}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = line_dedup.remove_repeated_lines(docs).where("n_removed = 0").collect()
+    assert {r.row.doc_id for r in found} == new
