@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 
 WINDOW = 8
 
-# Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the be to of and that have with in is for it on as was are this by from or an at not "
-    "le la les de des du un une et est que qui pour dans en pas sur au avec par "
-    "der die das und ist von zu den mit für ein eine nicht sich auf dem im auch "
-    "el los las y se con una por para como del su al lo es"
-).split()
+# Frequent function words by language code.
+STOP_WORDS = {
+    "en": "the be to of and that have with in is for it on as was are this by from or an at not",
+    "fr": "le la les de des du un une et est que qui pour dans en pas sur au avec par",
+    "de": "der die das und ist von zu den mit für ein eine nicht sich auf dem im auch",
+    "es": "el los las y se con una por para como del su al lo es",
+}
 
 # Measure, least and greatest value that a kept document may have.
 THRESHOLDS: list[tuple[str, float | None, float | None]] = [
     ("word_length", 2.0, 15.0),  # characters per word
     ("symbols_per_word", None, 0.1),
     ("letter_words", 0.6, None),  # share of words with a letter
-    ("distinct_stop_words", 2, None),
+    ("stop_word_share", 0.05, None),  # where the language has a list
     ("duplicate_lines", None, 0.3),  # share of lines with a word
     ("ellipsis_lines", None, 0.3),
     ("bullet_lines", None, 0.9),
@@ -72,15 +72,26 @@ def repeated_window_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, found).otherwise(0)
 
 
+def _has_stop_words(docs: DataFrame) -> Column:
+    """Whether the language of a text has a list: by its ``lang``, and where that is missing, by whether half of it is Latin letters."""
+    latin = 2 * F.length(F.regexp_replace("text", "[^A-Za-z]", "")) >= F.length(F.regexp_replace("text", "[\\x20\\x09-\\x0D]", ""))
+    if "lang" not in docs.columns:
+        return latin
+    code = F.lower(F.substring(F.col("row.lang").cast("string"), 1, 2))
+    return F.when(code != "", code.isin(*STOP_WORDS)).otherwise(latin)
+
+
 def measured(docs: DataFrame, thresholds: list = THRESHOLDS) -> DataFrame:
     """``row`` (the whole input row), the counts behind the rules, ``base_failed`` and ``kept`` for every document.
 
-    A null text has no words and fails.  Nulls elsewhere, repeated rows and
+    The share of stop words counts only in languages that have a list; see
+    ``lang`` in :func:`_has_stop_words`.  A null text has no words and fails.  Nulls elsewhere, repeated rows and
     further columns stay as they are inside ``row``; an empty table gives an
     empty result.
     """
     words = F.array_remove(F.split("text", "[\\x20\\x09-\\x0D]+"), "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
+    stop_words = sorted({word for words in STOP_WORDS.values() for word in words.split()})
     rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     counted = rows.select("row", "text", words.alias("words"), lines.alias("lines")).select(
         "row",
@@ -90,7 +101,7 @@ def measured(docs: DataFrame, thresholds: list = THRESHOLDS) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_window_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.size(F.filter("words", lambda w: w.rlike("\\p{L}"))).alias("n_letter_words"),
-        F.size(F.array_intersect("words", F.array(*map(F.lit, STOP_WORDS)))).alias("distinct_stop_words"),
+        F.when(_has_stop_words(docs), F.size(F.filter("words", lambda w: F.lower(w).isin(*stop_words)))).alias("n_stop_words"),
         F.size("lines").alias("n_lines"),
         F.size(F.filter("lines", lambda x: x.rlike("(\\.\\.\\.|…)\\s*$"))).alias("n_ellipsis"),
         F.size(F.filter("lines", lambda x: x.rlike("^\\s*[-*•]"))).alias("n_bullet"),
@@ -100,12 +111,12 @@ def measured(docs: DataFrame, thresholds: list = THRESHOLDS) -> DataFrame:
         "word_length": F.col("word_chars") / per_word,
         "symbols_per_word": F.col("n_symbols") / per_word,
         "letter_words": F.col("n_letter_words") / per_word,
-        "distinct_stop_words": F.col("distinct_stop_words"),
+        "stop_word_share": F.col("n_stop_words") / per_word,  # null: no list
         "duplicate_lines": F.col("n_dup_lines") / per_line,
         "ellipsis_lines": F.col("n_ellipsis") / per_line,
         "bullet_lines": F.col("n_bullet") / per_line,
     }
-    passed = [measures[name] >= low for name, low, _ in thresholds if low is not None]
+    passed = [F.coalesce(measures[name] >= low, F.lit(True)) for name, low, _ in thresholds if low is not None]
     passed += [measures[name] <= high for name, _, high in thresholds if high is not None]
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return counted.select(
