@@ -20,6 +20,7 @@ from patfrac.operators import diagnostics as D
 from patfrac.operators import editions, families, ipc_tree, rule_index
 from patfrac.operators import inventors as I
 from patfrac.operators import keys as K
+from patfrac.operators import outcomes
 from patfrac.operators import report as R
 from patfrac.operators import selection as S
 from patfrac.operators import versions as V
@@ -641,3 +642,17 @@ def biotech_count_editions(spark, tables_dir):
     ctx = _Ctx(spark, tables_dir)
     keys = editions.edition_keys(ctx.pubs, ctx.rules(BIOTECH), EDITION_YEARS)
     return editions.count_editions(keys, ctx.clean_inventors(), EDITION_YEARS)
+
+
+def publication_run_outcomes(spark, tables_dir):
+    """Per sector and publication, whether it was counted or where it dropped out of the run."""
+    ctx = _Ctx(spark, tables_dir)
+    clean = ctx.clean_inventors()
+    in_biotech = ctx.rules(BIOTECH).array_match_count(S.ipc_codes()) > 0
+    in_ict = S.primary_category(ctx.rules(ICT)).isNotNull()
+    found = {
+        BIOTECH: outcomes.publication_outcomes(ctx.pubs, in_biotech, ctx.biotech_selection(), clean),
+        ICT: outcomes.publication_outcomes(ctx.pubs, in_ict, ctx.ict_selection(), clean, ICT_CATEGORY),
+    }
+    biotech, ict = (rows.select(F.lit(sector).alias("sector"), "*") for sector, rows in found.items())
+    return biotech.unionByName(ict)
