@@ -186,3 +186,24 @@ def test_large_group_of_near_copies(spark):
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     found = line_dedup.remove_repeated_lines(docs).where("n_removed = 0").collect()
     assert {r.row.doc_id for r in found} == new
+
+
+def test_only_lines_of_candidate_pairs_are_compared(spark, monkeypatch):
+    """Made-up lines, two of them alike: the comparison in full reads these and hardly any others."""
+    rng = random.Random(8)
+    lines = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(2000)]
+    lines[1500] = lines[20] + " more"
+    read = []
+    frame = type(spark.range(1))
+    join = frame.join
+
+    def counted(left, right, on=None, how=None):
+        if "line" in left.columns and "later" in right.columns:
+            read.append({r.id for r in left.select("id").collect()})
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(frame, "join", counted)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = line_dedup.remove_repeated_lines(docs).where("n_removed > 0").collect()
+    assert [r.row.doc_id for r in found] == [1500]
+    assert {20, 1500} <= set().union(*read) and all(len(ids) < 50 for ids in read)
