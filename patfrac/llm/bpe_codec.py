@@ -43,7 +43,7 @@ def chunks(data: bytes) -> list[bytes]:
 class ChunkCodec:
     """Encodes UTF-8 texts through a tokenizer that drops white space before splitting words.
 
-    Encodings are ``(ids as little-endian 32-bit integers, token strings joined by blanks)``.
+    Only ids, as little-endian 32-bit integers, are remembered; token strings take several times their room.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -59,44 +59,40 @@ class ChunkCodec:
         self.words = Memo(self._encode, WORDS_KEPT)
         self.chunks = Memo(lambda found: list(map(self._chunk, found)), CHUNKS_KEPT)
 
-    def _encode(self, words: list[bytes]) -> list[tuple[bytes, bytes]]:
+    def _encode(self, words: list[bytes]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [
-            (array("I", ids).tobytes(), b" ".join(map(self.token.__getitem__, ids))) for ids in (e.ids for e in encodings)
-        ]
+        return [array("I", e.ids).tobytes() for e in encodings]
 
-    def _chunk(self, chunk: bytes) -> tuple[bytes, bytes, bytes, bytes] | tuple[()]:
-        """Rest of the word cut before, ids and tokens of the whole words, start of the word cut after; () without white space."""
+    def _chunk(self, chunk: bytes) -> tuple[bytes, bytes, bytes] | tuple[()]:
+        """Rest of the word cut before, ids of the whole words, start of the word cut after; () without white space."""
         words = chunk.split()
         if words and len(words[0]) == len(chunk):
             return ()
         head = words.pop(0) if words and not chunk[:1].isspace() else b""
         tail = words.pop() if words and not chunk[-1:].isspace() else b""
-        encoded = list(map(self.words.__getitem__, words))
-        return head, b"".join([e[0] for e in encoded]), b" ".join([e[1] for e in encoded if e[1]]), tail
+        return head, b"".join(map(self.words.__getitem__, words)), tail
 
     def encode(self, texts: list[bytes]) -> list[tuple[bytes, bytes]]:
+        """Ids of each text, and their token strings joined by blanks."""
         cut = list(map(chunks, texts))
         new = set().union(*cut).difference(self.chunks, self.chunks.old)
         self.words.learn(w for chunk in new for w in chunk.split()[1:-1])
         return list(map(self._joined, cut))
 
     def _joined(self, cut: list[bytes]) -> tuple[bytes, bytes]:
-        ids, tokens, open_word = [], [], b""
+        parts, open_word = [], b""
         for chunk in [*cut, b" "]:
             known = self.chunks[chunk]
             if not known:
                 open_word += chunk
                 continue
-            head, chunk_ids, chunk_tokens, tail = known
+            head, chunk_ids, tail = known
             if open_word or head:
-                joint = self.words[open_word + head]
-                ids.append(joint[0])
-                tokens.append(joint[1])
-            ids.append(chunk_ids)
-            tokens.append(chunk_tokens)
+                parts.append(self.words[open_word + head])
+            parts.append(chunk_ids)
             open_word = tail
-        return b"".join(ids), b" ".join([t for t in tokens if t])
+        ids = b"".join(parts)
+        return ids, b" ".join(map(self.token.__getitem__, array("I", ids)))
 
 
 @functools.lru_cache(maxsize=2)

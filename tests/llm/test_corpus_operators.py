@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from patfrac.llm import language_model, line_dedup, near_duplicates, repeated_passages, suffix_array
@@ -83,6 +84,12 @@ def test_similar_sets_share_an_index_key():
             assert len(np.intersect1d(*keys)), size
 
 
+def test_no_words_stay_in_memory_between_tasks():
+    texts = pa.record_batch({"node": [1, 2], "text": ["five words of a text", "and six words of another text"]})
+    assert sum(found.num_rows for found in near_duplicates._index(iter([texts]))) > 0
+    assert not near_duplicates._hashes
+
+
 def test_removed_windows_equal_brute_force(docs):
     texts = dict(sorted((r.doc_id, (r.text or "").encode()) for r in docs.collect()))
     seen, expected = set(), {}
